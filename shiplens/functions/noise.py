@@ -28,3 +28,9 @@ def standard_normal(seed: int, key: Column) -> Column:
     u1 = unit_uniform(seed, "u1", key)
     u2 = unit_uniform(seed, "u2", key)
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * 3.141592653589793) * u2)
+
+
+def unit_uniform_sql(tag: str, seed: int = 42, key: str = "row_id") -> str:
+    """The same uniform as SQL text (DuckDB dialect), for reference queries."""
+    digest = f"md5('{seed}:{tag}:' || CAST({key} AS VARCHAR))"
+    return f"((CAST('0x' || substr({digest}, 1, 8) AS UBIGINT) + 0.5) / 4294967296.0)"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.config import DEFAULT, Settings
-from shiplens.functions.geo import haversine_miles
+from shiplens.functions.geo import haversine_miles, haversine_sql
 from shiplens.operators.frames import union_all
 from shiplens.sources.tables import NETWORK_KEYS, Network
 
@@ -126,3 +126,44 @@ def network_validation(network: Network) -> DataFrame:
         .select(F.lit("products").alias("table_name"), "key_value", F.lit("unknown factory").alias("problem"), "rows")
     )
     return union_all(parts)
+
+
+# Reference SQL (DuckDB) for the network queries.
+
+NETWORK_POINTS_SQL = """SELECT 'factory' AS kind, factory AS name, lat, lon FROM factories
+UNION ALL SELECT 'destination', state_province, lat, lon FROM destinations"""
+
+
+def _distance_matrix_sql() -> str:
+    return (
+        "SELECT f.factory, d.state_province, "
+        + haversine_sql("f.lat", "f.lon", "d.lat", "d.lon")
+        + " AS distance_miles FROM factories f, destinations d"
+    )
+
+
+DISTANCE_MATRIX_SQL = _distance_matrix_sql()
+
+LOCATE_FACTORIES_SQL = """SELECT p.product_name, p.current_factory, f.lat, f.lon
+FROM products p JOIN factories f ON p.current_factory = f.factory"""
+
+NETWORK_VALIDATION_SQL = """
+SELECT 'destinations' AS table_name, state_province AS key_value, 'duplicate key' AS problem, count(*) AS rows
+FROM destinations WHERE state_province IS NOT NULL GROUP BY state_province HAVING count(*) > 1
+UNION ALL SELECT 'factories', factory, 'duplicate key', count(*) FROM factories
+  WHERE factory IS NOT NULL GROUP BY factory HAVING count(*) > 1
+UNION ALL SELECT 'products', product_name, 'duplicate key', count(*) FROM products
+  WHERE product_name IS NOT NULL GROUP BY product_name HAVING count(*) > 1
+UNION ALL SELECT 'ship_modes', ship_mode, 'duplicate key', count(*) FROM ship_modes
+  WHERE ship_mode IS NOT NULL GROUP BY ship_mode HAVING count(*) > 1
+UNION ALL SELECT 'destinations', NULL, 'null key', count(*) FROM destinations WHERE state_province IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'factories', NULL, 'null key', count(*) FROM factories WHERE factory IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'products', NULL, 'null key', count(*) FROM products WHERE product_name IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'ship_modes', NULL, 'null key', count(*) FROM ship_modes WHERE ship_mode IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'destinations', state_province, 'missing coordinate', count(*) FROM destinations
+  WHERE lat IS NULL OR lon IS NULL GROUP BY state_province
+UNION ALL SELECT 'factories', factory, 'missing coordinate', count(*) FROM factories
+  WHERE lat IS NULL OR lon IS NULL GROUP BY factory
+UNION ALL SELECT 'products', product_name, 'unknown factory', count(*) FROM products p
+  WHERE NOT EXISTS (SELECT 1 FROM factories f WHERE f.factory = p.current_factory) GROUP BY product_name
+"""

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shiplens import schemas
 from shiplens.config import DEFAULT, Settings
-from shiplens.functions.geo import haversine_miles
-from shiplens.functions.noise import standard_normal
+from shiplens.functions.geo import haversine_miles, haversine_sql
+from shiplens.functions.noise import standard_normal, unit_uniform_sql
 from shiplens.operators.versions import current_versions
 from shiplens.sources.tables import Network
 
@@ -152,3 +152,57 @@ def read_processed(spark, path: str) -> DataFrame:
 def read_quarantine(spark, path: str) -> DataFrame:
     raw_columns = [f.name for f in schemas.ORDER_LINES.fields]
     return spark.read.parquet(path).where(F.col("status") == QUARANTINED).select(*raw_columns, "unmatched_keys")
+
+
+# Reference SQL (DuckDB) for the preparation queries, row by row, over the
+# input tables registered as views under their own names.
+
+
+CURRENT_LINES_CTE = """current_lines AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY ingested_at DESC) AS _rn FROM order_lines
+  ) WHERE _rn = 1
+)"""
+
+PROCESSED_ORDERS_CTE = (
+    "WITH "
+    + CURRENT_LINES_CTE
+    + """, located AS (
+  SELECT o.row_id, o.order_id, o.order_date, o.ship_date, o.ship_mode, o.customer_id, o.state_province,
+         o.region, o.division, o.product_name, o.sales, o.units, o.gross_profit, p.current_factory,
+         """
+    + haversine_sql("f.lat", "f.lon", "d.lat", "d.lon")
+    + """ AS distance_miles,
+         m.base_days, m.miles_per_day
+  FROM current_lines o
+  JOIN destinations d ON o.state_province = d.state_province
+  JOIN products p ON o.product_name = p.product_name
+  JOIN ship_modes m ON o.ship_mode = m.ship_mode
+  LEFT JOIN factories f ON p.current_factory = f.factory
+), built AS (
+  SELECT *, base_days + distance_miles / miles_per_day + 0.4 * (sqrt(-2 * ln("""
+    + unit_uniform_sql("u1")
+    + """)) * cos(2 * pi() * """
+    + unit_uniform_sql("u2")
+    + """)) AS _raw_lead,
+         gross_profit - 0.05 * distance_miles * units AS adjusted_gross_profit
+  FROM located
+), processed AS (
+  SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, state_province, region, division,
+         product_name, sales, units, gross_profit, current_factory, distance_miles,
+         CASE WHEN distance_miles IS NULL OR _raw_lead IS NULL THEN NULL
+              WHEN _raw_lead < 0.1 THEN 0.1 ELSE _raw_lead END AS lead_time_days,
+         adjusted_gross_profit,
+         CASE WHEN sales <> 0 THEN 100 * adjusted_gross_profit / sales END AS profit_margin_pct
+  FROM built
+)
+"""
+)
+
+PROCESSED_ORDERS_SQL = PROCESSED_ORDERS_CTE + "SELECT * FROM processed"
+CURRENT_ORDER_LINES_SQL = "WITH " + CURRENT_LINES_CTE + " SELECT * FROM current_lines"
+ORDER_DISTANCE_SQL = PROCESSED_ORDERS_CTE + "SELECT row_id, current_factory, state_province, distance_miles FROM processed"
+ORDER_LEAD_TIME_SQL = PROCESSED_ORDERS_CTE + "SELECT row_id, ship_mode, distance_miles, lead_time_days FROM processed"
+ORDER_ADJUSTED_PROFIT_SQL = (
+    PROCESSED_ORDERS_CTE + "SELECT row_id, adjusted_gross_profit, profit_margin_pct FROM processed"
+)

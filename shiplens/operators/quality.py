@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiplens.operators.prepare import CURRENT_LINES_CTE
 from shiplens.sources.tables import Network
 
 # Order-line key columns matched exactly against a network table.
@@ -116,3 +117,64 @@ def order_quality_audit(order_lines: DataFrame, network: Network) -> DataFrame:
     )
     pairs = ", ".join(f"'{c}', cast({c} as bigint)" for c in AUDIT_CHECKS)
     return stats.selectExpr(f"stack({len(AUDIT_CHECKS)}, {pairs}) as (check, rows)")
+
+
+# Reference SQL (DuckDB) for the quality checks over raw order lines.
+
+UNMATCHED_KEYS_SQL = (
+    "WITH "
+    + CURRENT_LINES_CTE
+    + """
+SELECT 'state_province' AS key_name, state_province AS key_value, count(*) AS rows FROM current_lines c
+WHERE NOT EXISTS (SELECT 1 FROM destinations d WHERE d.state_province = c.state_province) GROUP BY state_province
+UNION ALL
+SELECT 'product_name', product_name, count(*) FROM current_lines c
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_name = c.product_name) GROUP BY product_name
+UNION ALL
+SELECT 'ship_mode', ship_mode, count(*) FROM current_lines c
+WHERE NOT EXISTS (SELECT 1 FROM ship_modes m WHERE m.ship_mode = c.ship_mode) GROUP BY ship_mode"""
+)
+
+ORDER_QUALITY_AUDIT_SQL = (
+    "WITH "
+    + CURRENT_LINES_CTE
+    + """, totals AS (
+  SELECT count(*) AS all_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)) AS distinct_rows,
+         (SELECT count(DISTINCT row_id) FROM order_lines) AS ids
+  FROM order_lines
+), cur AS (
+  SELECT
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM destinations d WHERE d.state_province = c.state_province)) AS unknown_destination,
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_name = c.product_name)) AS unknown_product,
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM ship_modes m WHERE m.ship_mode = c.ship_mode)) AS unknown_ship_mode,
+    count(*) FILTER (WHERE region IS NULL) AS null_region,
+    count(*) FILTER (WHERE division IS NULL) AS null_division,
+    count(*) FILTER (WHERE units IS NULL) AS null_units,
+    count(*) FILTER (WHERE gross_profit IS NULL) AS null_gross_profit,
+    count(*) FILTER (WHERE ship_date IS NULL) AS null_ship_date,
+    count(*) FILTER (WHERE sales = 0) AS zero_sales,
+    count(*) FILTER (WHERE ship_date < order_date) AS ship_before_order
+  FROM current_lines c
+)
+SELECT 'repeated_row' AS "check", all_rows - distinct_rows AS rows FROM totals
+UNION ALL SELECT 'superseded_version', distinct_rows - ids FROM totals
+UNION ALL SELECT 'unknown_destination', unknown_destination FROM cur
+UNION ALL SELECT 'unknown_product', unknown_product FROM cur
+UNION ALL SELECT 'unknown_ship_mode', unknown_ship_mode FROM cur
+UNION ALL SELECT 'null_region', null_region FROM cur
+UNION ALL SELECT 'null_division', null_division FROM cur
+UNION ALL SELECT 'null_units', null_units FROM cur
+UNION ALL SELECT 'null_gross_profit', null_gross_profit FROM cur
+UNION ALL SELECT 'null_ship_date', null_ship_date FROM cur
+UNION ALL SELECT 'zero_sales', zero_sales FROM cur
+UNION ALL SELECT 'ship_before_order', ship_before_order FROM cur"""
+)
+
+ASSIGN_FACTORIES_SQL = (
+    "WITH "
+    + CURRENT_LINES_CTE
+    + """
+SELECT c.row_id, c.product_name, p.current_factory FROM current_lines c
+LEFT JOIN products p ON c.product_name = p.product_name"""
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shiplens.functions.numeric import round_half_even
 from shiplens.operators.frames import with_scalars
+from shiplens.operators.prepare import PROCESSED_ORDERS_CTE
 from shiplens.schemas import ROUTE_KEYS
 
 FEATURES = ["avg_lead_time", "avg_distance", "avg_profit_margin", "order_volume"]
@@ -210,3 +211,42 @@ def slow_routes(clustered: DataFrame) -> DataFrame:
         )
         .withColumn("slow_rank", F.row_number().over(order))
     )
+
+
+# Reference SQL (DuckDB) for the route queries that have one exact answer.
+
+ROUTES_CTE = (
+    PROCESSED_ORDERS_CTE
+    + """, routes AS (
+  SELECT current_factory, region, ship_mode, avg(lead_time_days) AS avg_lead_time,
+         avg(distance_miles) AS avg_distance, avg(profit_margin_pct) AS avg_profit_margin,
+         count(*) AS order_volume, CAST(coalesce(sum(units), 0) AS BIGINT) AS total_units
+  FROM processed
+  WHERE current_factory IS NOT NULL AND region IS NOT NULL AND ship_mode IS NOT NULL
+  GROUP BY current_factory, region, ship_mode
+)
+"""
+)
+
+ROUTE_SUMMARY_SQL = ROUTES_CTE + "SELECT * FROM routes"
+
+ROUTE_BASELINE_SQL = (
+    ROUTES_CTE
+    + "SELECT avg(avg_lead_time) AS baseline_lead_time, avg(avg_profit_margin) AS baseline_profit_margin FROM routes"
+)
+
+STANDARDIZE_ROUTES_SQL = (
+    ROUTES_CTE
+    + """, s AS (
+  SELECT avg(avg_lead_time) AS m1, stddev_pop(avg_lead_time) AS s1, avg(avg_distance) AS m2,
+         stddev_pop(avg_distance) AS s2, avg(avg_profit_margin) AS m3, stddev_pop(avg_profit_margin) AS s3,
+         avg(order_volume) AS m4, stddev_pop(order_volume) AS s4
+  FROM routes
+)
+SELECT current_factory, region, ship_mode,
+       CASE WHEN s1 > 0 THEN (avg_lead_time - m1) / s1 ELSE 0 END AS z_lead_time,
+       CASE WHEN s2 > 0 THEN (avg_distance - m2) / s2 ELSE 0 END AS z_distance,
+       CASE WHEN s3 > 0 THEN (avg_profit_margin - m3) / s3 ELSE 0 END AS z_profit_margin,
+       CASE WHEN s4 > 0 THEN (order_volume - m4) / s4 ELSE 0 END AS z_order_volume
+FROM routes, s"""
+)

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from shiplens import schemas
 from shiplens.config import DEFAULT, Settings, check_priority
 from shiplens.functions.numeric import ratio
+from shiplens.functions.geo import haversine_sql
 from shiplens.operators.network import distance_matrix
+from shiplens.operators.prepare import PROCESSED_ORDERS_CTE
 from shiplens.sources.tables import Network
 
 # Risk flags of a candidate factory, by the profit change of moving there.
@@ -367,3 +369,134 @@ def comparison_view(comparison: DataFrame, product: str) -> DataFrame:
 
 
 RECOMMENDATION_COLUMNS = schemas.RECOMMENDATION_COLUMNS
+
+
+# Reference SQL (DuckDB): the scenario computed row by row, every processed
+# order re-scored from every factory, with the per-mode least-squares line.
+
+COMPARISON_CTE = (
+    PROCESSED_ORDERS_CTE
+    + """, lines AS (
+  SELECT ship_mode, regr_intercept(lead_time_days, distance_miles) AS a,
+         regr_slope(lead_time_days, distance_miles) AS b
+  FROM processed GROUP BY ship_mode
+), scen AS (
+  SELECT p.product_name, f.factory, p.ship_mode, p.sales, p.gross_profit, p.units,
+         """
+    + haversine_sql("f.lat", "f.lon", "d.lat", "d.lon")
+    + """ AS dist
+  FROM processed p JOIN destinations d ON p.state_province = d.state_province CROSS JOIN factories f
+), scored_orders AS (
+  SELECT s.product_name, s.factory, s.sales, l.a + l.b * s.dist AS lead, s.dist,
+         s.gross_profit - 0.05 * s.dist * s.units AS adj,
+         CASE WHEN s.sales <> 0 THEN 100 * (s.gross_profit - 0.05 * s.dist * s.units) / s.sales END AS margin
+  FROM scen s LEFT JOIN lines l ON s.ship_mode = l.ship_mode
+), per_factory AS (
+  SELECT product_name, factory, avg(lead) AS avg_predicted_lead_time, avg(dist) AS avg_distance_miles,
+         sum(adj) AS total_adjusted_profit, avg(margin) AS avg_profit_margin_pct,
+         count(*) AS order_volume, sum(sales) AS total_sales
+  FROM scored_orders GROUP BY product_name, factory
+), flagged AS (
+  SELECT pf.*, coalesce(pf.factory = pr.current_factory, false) AS is_current
+  FROM per_factory pf LEFT JOIN products pr ON pf.product_name = pr.product_name
+), comparison AS (
+  SELECT product_name, factory, is_current, avg_predicted_lead_time, avg_distance_miles, total_adjusted_profit,
+         avg_profit_margin_pct, order_volume, total_sales,
+         CASE WHEN cur_lead <> 0 THEN 100 * (avg_predicted_lead_time - cur_lead) / cur_lead END AS lead_time_change_pct,
+         CASE WHEN total_sales <> 0 THEN 100 * (total_adjusted_profit - cur_profit) / total_sales END AS profit_change_pct
+  FROM (
+    SELECT *, max(CASE WHEN is_current THEN avg_predicted_lead_time END) OVER (PARTITION BY product_name) AS cur_lead,
+              max(CASE WHEN is_current THEN total_adjusted_profit END) OVER (PARTITION BY product_name) AS cur_profit
+    FROM flagged
+  )
+)
+"""
+)
+
+
+def ranking_cte(priority: str = "0.5", keys: str = "product_name", source: str = "comparison") -> str:
+    """SQL CTEs ``scored`` and ``ranked`` over ``source`` (ranked within ``keys``)."""
+    return f""", scored AS (
+  SELECT *,
+    coalesce(CASE WHEN max(avg_predicted_lead_time) OVER w > min(avg_predicted_lead_time) OVER w
+      THEN (max(avg_predicted_lead_time) OVER w - avg_predicted_lead_time)
+           / (max(avg_predicted_lead_time) OVER w - min(avg_predicted_lead_time) OVER w) END, 0) AS speed_score,
+    coalesce(CASE WHEN max(total_adjusted_profit) OVER w > min(total_adjusted_profit) OVER w
+      THEN (total_adjusted_profit - min(total_adjusted_profit) OVER w)
+           / (max(total_adjusted_profit) OVER w - min(total_adjusted_profit) OVER w) END, 0) AS profit_score
+  FROM {source} WINDOW w AS (PARTITION BY {keys})
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY {keys} ORDER BY round(score, 9) DESC, is_current DESC, factory ASC)
+                 AS INTEGER) AS rank,
+            max(CASE WHEN is_current THEN factory END) OVER (PARTITION BY {keys}) AS current_factory
+  FROM (
+    SELECT *, {priority} * speed_score + (1 - {priority}) * profit_score AS score,
+           order_volume / (order_volume + 100.0) AS confidence_score,
+           CASE WHEN is_current THEN 'N/A (Current)' WHEN profit_change_pct < -5 THEN 'High Risk'
+                WHEN profit_change_pct IS NULL OR profit_change_pct < 0 THEN 'Caution' ELSE 'Low Risk' END AS risk_flag
+    FROM scored
+  )
+)
+"""
+
+
+RECOMMENDATION_SELECT = """SELECT product_name, current_factory, factory AS recommended_factory,
+       CASE WHEN is_current THEN 'Keep' ELSE 'Reassign' END AS action,
+       CASE WHEN is_current THEN 0.0 ELSE lead_time_change_pct END AS lead_time_change_pct,
+       CASE WHEN is_current THEN 0.0 ELSE profit_change_pct END AS profit_change_pct,
+       confidence_score,
+       CASE WHEN is_current THEN 'N/A (Current)' ELSE risk_flag END AS risk_flag
+FROM ranked WHERE rank = 1"""
+
+RECOMMENDATIONS_CTE = COMPARISON_CTE + ranking_cte() + ", recs AS (" + RECOMMENDATION_SELECT + ")\n"
+
+COMPARISON_SQL = COMPARISON_CTE + "SELECT * FROM comparison"
+CHANGES_SQL = COMPARISON_CTE + "SELECT product_name, factory, lead_time_change_pct, profit_change_pct FROM comparison"
+SCORES_SQL = (
+    COMPARISON_CTE + ranking_cte() + "SELECT product_name, factory, speed_score, profit_score, score FROM ranked"
+)
+CONFIDENCE_SQL = (
+    COMPARISON_CTE
+    + "SELECT product_name, max(order_volume) AS order_volume, max(order_volume) / (max(order_volume) + 100.0) "
+    + "AS confidence_score FROM comparison GROUP BY product_name"
+)
+RISK_FLAGS_SQL = COMPARISON_CTE + ranking_cte() + "SELECT product_name, factory, profit_change_pct, risk_flag FROM ranked"
+RANKING_SQL = (
+    COMPARISON_CTE
+    + ranking_cte()
+    + """SELECT product_name, factory, is_current, avg_predicted_lead_time, avg_distance_miles, total_adjusted_profit,
+       avg_profit_margin_pct, order_volume, total_sales, lead_time_change_pct, profit_change_pct, confidence_score,
+       risk_flag, score, rank FROM ranked"""
+)
+RECOMMENDATIONS_SQL = COMPARISON_CTE + ranking_cte() + RECOMMENDATION_SELECT
+TOP_ALTERNATIVES_SQL = (
+    COMPARISON_CTE
+    + ranking_cte()
+    + """SELECT product_name, alt_rank, factory, lead_time_change_pct, profit_change_pct, confidence_score, risk_flag, score
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY product_name ORDER BY rank) AS INTEGER) AS alt_rank
+      FROM ranked WHERE NOT is_current) WHERE alt_rank <= 3"""
+)
+BEFORE_AFTER_SQL = (
+    COMPARISON_CTE
+    + ranking_cte()
+    + """SELECT product_name, 'Current' AS stage, factory, avg_predicted_lead_time, total_adjusted_profit
+FROM ranked WHERE is_current
+UNION ALL
+SELECT product_name, 'Recommended', factory, avg_predicted_lead_time, total_adjusted_profit FROM ranked WHERE rank = 1"""
+)
+FACTORIES_BY_LEAD_TIME_SQL = (
+    COMPARISON_CTE
+    + """SELECT product_name, factory, avg_predicted_lead_time,
+       CAST(row_number() OVER (PARTITION BY product_name ORDER BY avg_predicted_lead_time ASC NULLS LAST, factory ASC)
+            AS INTEGER) AS lead_rank
+FROM comparison"""
+)
+BUSIEST_PRODUCT_COMPARISON_SQL = (
+    COMPARISON_CTE
+    + """, busiest AS (
+  SELECT product_name FROM processed GROUP BY product_name ORDER BY count(*) DESC, product_name ASC LIMIT 1
+)
+SELECT factory, is_current, avg_predicted_lead_time, avg_distance_miles, total_adjusted_profit, avg_profit_margin_pct,
+       lead_time_change_pct, profit_change_pct
+FROM comparison WHERE product_name = (SELECT product_name FROM busiest)"""
+)
