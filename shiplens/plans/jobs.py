@@ -26,6 +26,8 @@ from shiplens.operators.versions import current_versions
 from shiplens.plans.workspace import materialize, new_run_dir
 from shiplens.sources import csv_io, model_store
 from shiplens.sources.tables import Network, load_network, read_order_lines
+from shiplens.streaming import ingest, upsert
+from shiplens.streaming.state import OrderState
 
 
 def _network(spark: SparkSession, data_dir: str, strict: bool = True) -> Network:
@@ -446,3 +448,27 @@ def recommend_with_trained_model(spark: SparkSession, data_dir: str) -> DataFram
     predictor = training.model_predictor(trained.best_model, trained.feature_names)
     comparison = scenarios.compare_factories(processed, network, predictor=predictor)
     return scenarios.recommendations(comparison, DEFAULT.priority)
+
+
+# ----------------------------------------------------------- incremental
+
+
+def upsert_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the order lines into a processed-order table quarter by quarter of load time.
+
+    The state folder is new for each call; rerunning :func:`upsert.upsert_by_cutoffs`
+    on the same folder resumes after the last merged cut-off.
+    """
+    lines = read_order_lines(spark, data_dir)
+    state = OrderState(spark, new_run_dir(spark, "processed_orders_state"), _network(spark, data_dir), track_routes=False)
+    upsert.upsert_by_cutoffs(state, lines, upsert.quarterly_cutoffs(lines))
+    return state.processed()
+
+
+def stream_into_state(spark: SparkSession, data_dir: str, landing_dir: str, track_routes: bool) -> OrderState:
+    """Run the ingest stream over a landing folder of order-line files until caught up."""
+    run = new_run_dir(spark, "order_lines_stream")
+    state = OrderState(spark, f"{run}/state", _network(spark, data_dir), track_routes=track_routes)
+    query = ingest.run_ingest(state, landing_dir, f"{run}/checkpoint", max_files_per_trigger=1)
+    query.awaitTermination()
+    return state
