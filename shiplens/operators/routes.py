@@ -8,6 +8,8 @@ aggregation touches order-level data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -104,20 +106,24 @@ def assign_clusters(
     """
     _check_clusterable(scaled, k)
     data = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(scaled)
-    best = None
-    for i in range(restarts):
+
+    def start(i: int):
         model = KMeans(
             k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||", featuresCol="features"
         ).fit(data)
         sizes = model.summary.clusterSizes
         if len(sizes) < k or min(sizes) == 0:
-            continue
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
+            return None
+        return (model.summary.trainingCost, i, model)
+
+    # The starts are independent Spark jobs over the same small table, so the
+    # driver submits them concurrently; the lowest cost (then lowest seed) wins.
+    with ThreadPoolExecutor(max_workers=min(restarts, 8)) as pool:
+        results = [r for r in pool.map(start, range(restarts)) if r is not None]
+    best = min(results, key=lambda r: (r[0], r[1])) if results else None
     if best is None:
         raise ClusteringError(f"no start produced {k} non-empty clusters")
-    assigned = best[1].transform(data).select(*ROUTE_KEYS, F.col("prediction").alias("_raw_cluster"))
+    assigned = best[2].transform(data).select(*ROUTE_KEYS, F.col("prediction").alias("_raw_cluster"))
     lead = routes.select(*ROUTE_KEYS, "avg_lead_time")
     with_lead = assigned.join(lead, ROUTE_KEYS, "inner")
     means = with_lead.groupBy("_raw_cluster").agg(F.avg("avg_lead_time").alias("_m"))

@@ -43,18 +43,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(spark: SparkSession, df: DataFrame, job: str = "materialized") -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to shared storage.
+    """Cut the lineage of ``df`` by writing it as a Parquet table under the output root.
 
-    Uses ``checkpoint()`` when the session has a checkpoint directory,
-    otherwise writes a Parquet table under the output root and reads it back.
-    Either way the result survives the loss of any executor.
+    The output root lies in the cluster's checkpoint folder when one is set,
+    so the table survives the loss of any executor. Unlike ``checkpoint()``,
+    which runs its input once to count and again to save, this computes
+    ``df`` once.
     """
-    try:
-        has_ckpt = spark.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        has_ckpt = False
-    if has_ckpt:
-        return df.checkpoint(eager=True)
     path = new_run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)

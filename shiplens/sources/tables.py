@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,13 @@ def key_profile(df: DataFrame, key: str) -> tuple[int, int, int]:
     return int(row["rows"]), int(row["keys"]), int(row["nulls"])
 
 
+def key_profiles(frames: dict[str, DataFrame]) -> dict[str, tuple[int, int, int]]:
+    """Key profiles of several tables; the small jobs are submitted concurrently."""
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(key_profile, df, NETWORK_KEYS[name]) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def network_from_frames(
     destinations: DataFrame,
     factories: DataFrame,
@@ -79,8 +87,8 @@ def network_from_frames(
     """Check the network tables and wrap them.
 
     With ``strict``, a duplicate key raises: a dimension joined on a repeated
-    key would silently multiply order lines. Each check is one small
-    aggregate over a dimension table.
+    key would silently multiply order lines. The checks and the row counts
+    that decide broadcasting come from one small job over the four tables.
     """
     frames = {
         "destinations": destinations,
@@ -88,9 +96,10 @@ def network_from_frames(
         "products": products,
         "ship_modes": ship_modes,
     }
+    profiles = key_profiles(frames)
     small = True
-    for name, df in frames.items():
-        rows, keys, nulls = key_profile(df, NETWORK_KEYS[name])
+    for name in frames:
+        rows, keys, nulls = profiles[name]
         if strict and keys + nulls != rows:
             raise DuplicateKeyError(
                 f"{name}.{NETWORK_KEYS[name]} is not unique: {rows} rows, {keys} distinct keys"
