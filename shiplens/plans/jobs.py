@@ -363,9 +363,9 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     processed, _, names = _training_inputs(spark, data_dir)
-    frame = training.training_frame(processed, names)
-    model = training.fit(name, frame)
-    return training.held_out_predictions(model, frame)
+    frame = training.training_frame(processed).persist()
+    fitted = training.fit(name, frame, names)
+    return training.held_out_predictions(fitted, frame)
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,11 +387,11 @@ def _train(spark: SparkSession, data_dir: str):
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     processed, _, names = _training_inputs(spark, data_dir)
-    frame = training.training_frame(processed, names).persist()
+    frame = training.training_frame(processed).persist()
     preds = []
     for name in training.MODEL_NAMES:
-        model = training.fit(name, frame)
-        preds.append(training.held_out_predictions(model, frame).withColumn("model", F.lit(name)))
+        fitted = training.fit(name, frame, names)
+        preds.append(training.held_out_predictions(fitted, frame).withColumn("model", F.lit(name)))
     all_preds = materialize(spark, preds[0].unionByName(preds[1]).unionByName(preds[2]), "predictions")
     frame.unpersist()
     return training.regression_metrics(all_preds)
@@ -417,9 +417,9 @@ def predict_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     processed, _, trained = _train(spark, data_dir)
     path = new_run_dir(spark, "lead_time_model")
     model_store.save_model(spark, trained, path)
-    model, names, _ = model_store.load_model(spark, path)
+    fitted = model_store.load_model(spark, path)
     rows = processed.where(F.col("distance_miles").isNotNull())
-    return training.predict_lead_time(model, rows, names).select("row_id", "lead_time_days", "predicted_lead_time")
+    return training.predict_lead_time(fitted, rows).select("row_id", "lead_time_days", "predicted_lead_time")
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,17 +427,17 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     processed, _, trained = _train(spark, data_dir)
     path = new_run_dir(spark, "lead_time_model")
     model_store.save_model(spark, trained, path)
-    reloaded, names, _ = model_store.load_model(spark, path)
-    test = training.training_frame(processed, trained.feature_names).where(F.col("split") == "test").drop("features")
-    first = training.predict_lead_time(trained.best_model, test, trained.feature_names, "prediction")
-    second = training.predict_lead_time(reloaded, test, names, "reloaded_prediction")
+    reloaded = model_store.load_model(spark, path)
+    test = training.training_frame(processed).where(F.col("split") == "test")
+    first = training.predict_lead_time(trained.best_model, test, "prediction")
+    second = training.predict_lead_time(reloaded, test, "reloaded_prediction")
     return first.select("row_id", "prediction").join(second.select("row_id", "reloaded_prediction"), "row_id", "inner")
 
 
 def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """The best model's k most important named inputs; no rows for a linear model."""
     _, _, trained = _train(spark, data_dir)
-    pairs = training.feature_importances(trained.best_model, trained.feature_names) or []
+    pairs = training.feature_importances(trained.best_model) or []
     schema = "feature string, importance double"
     return training.top_importances(spark.createDataFrame(pairs, schema), k)
 
@@ -445,7 +445,7 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 12) ->
 def recommend_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations whose lead times come from the trained best model."""
     processed, network, trained = _train(spark, data_dir)
-    predictor = training.model_predictor(trained.best_model, trained.feature_names)
+    predictor = training.model_predictor(trained.best_model)
     comparison = scenarios.compare_factories(processed, network, predictor=predictor)
     return scenarios.recommendations(comparison, DEFAULT.priority)
 

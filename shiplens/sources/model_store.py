@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiplens.models.training import FittedModel
+
 METRIC = T.StructType(
     [T.StructField("RMSE", T.DoubleType()), T.StructField("MAE", T.DoubleType()), T.StructField("R2", T.DoubleType())]
 )
@@ -32,12 +34,12 @@ MODEL_TYPES = {
 
 
 def save_model(spark: SparkSession, trained, path: str) -> None:
-    """Persist the best model, its feature names and every model's metrics."""
-    model = trained.best_model
-    model.write().save(f"{path}/model")
+    """Persist the best model, the feature names it reads and every model's metrics."""
+    best = trained.best_model
+    best.model.write().save(f"{path}/model")
     metrics = {m["model"]: (m["rmse"], m["mae"], m["r2"]) for m in trained.metrics}
     doc = spark.createDataFrame(
-        [(trained.best, type(model).__name__, trained.feature_names, metrics)], METADATA
+        [(trained.best, type(best.model).__name__, best.feature_names, metrics)], METADATA
     )
     doc.coalesce(1).write.json(f"{path}/metadata")
 
@@ -46,11 +48,11 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METADATA).json(f"{path}/metadata")
 
 
-def load_model(spark: SparkSession, path: str):
-    """Reload a saved model; returns (model, feature_names, best_model_name)."""
+def load_model(spark: SparkSession, path: str) -> FittedModel:
+    """Reload a saved model with its feature names."""
     meta = read_metadata(spark, path).first()
     cls = MODEL_TYPES[meta["model_type"]]
-    return cls.load(f"{path}/model"), list(meta["feature_cols"]), meta["best_model"]
+    return FittedModel(meta["best_model"], cls.load(f"{path}/model"), list(meta["feature_cols"]))
 
 
 def read_model_metrics(spark: SparkSession, path: str) -> DataFrame:
