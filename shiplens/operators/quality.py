@@ -69,51 +69,54 @@ AUDIT_CHECKS = [
 def order_quality_audit(order_lines: DataFrame, network: Network) -> DataFrame:
     """Count each kind of defect; every check appears, with 0 when clean.
 
-    A single window over row_id ranks each row's load: a row whose
-    row_number exceeds its rank repeats an identical earlier copy (same
-    row_id and ingested_at), and the first copy of any load below rank 1 is a
-    superseded version. The current version (row_number 1) carries the
-    per-line checks. Everything is then one global aggregate.
+    Rows equal in row_id and ingested_at are identical copies, so the lines
+    are first reduced to one row per (row_id, ingested_at) with a copy count
+    and the per-line check flags. That reduction is a partial aggregate, so
+    even a line repeated millions of times is collapsed inside each task
+    before the shuffle. A window over row_id then ranks the distinct loads:
+    loads below the latest are superseded versions, and the latest carries
+    the per-line checks. Everything ends in one global aggregate.
     """
-    by_load = Window.partitionBy("row_id").orderBy(F.col("ingested_at").desc())
-    cols = [
-        "row_id",
-        "ingested_at",
-        "state_province",
-        "product_name",
-        "ship_mode",
-        "region",
-        "division",
-        "units",
-        "gross_profit",
-        "ship_date",
-        "order_date",
-        "sales",
-    ]
-    ranked = (
-        order_lines.select(*cols)
-        .withColumn("_rn", F.row_number().over(by_load))
-        .withColumn("_rk", F.rank().over(by_load))
+    flagged = with_match_flags(
+        order_lines.select(
+            "row_id",
+            "ingested_at",
+            "state_province",
+            "product_name",
+            "ship_mode",
+            "region",
+            "division",
+            "units",
+            "gross_profit",
+            "ship_date",
+            "order_date",
+            "sales",
+        ),
+        network,
+    )
+    line_checks = {
+        "unknown_destination": F.col("_known_state_province").isNull(),
+        "unknown_product": F.col("_known_product_name").isNull(),
+        "unknown_ship_mode": F.col("_known_ship_mode").isNull(),
+        "null_region": F.col("region").isNull(),
+        "null_division": F.col("division").isNull(),
+        "null_units": F.col("units").isNull(),
+        "null_gross_profit": F.col("gross_profit").isNull(),
+        "null_ship_date": F.col("ship_date").isNull(),
+        "zero_sales": F.coalesce(F.col("sales") == 0, F.lit(False)),
+        "ship_before_order": F.coalesce(F.col("ship_date") < F.col("order_date"), F.lit(False)),
+    }
+    loads = flagged.groupBy("row_id", "ingested_at").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        *[F.max(cond).alias(name) for name, cond in line_checks.items()],
     )
-    flagged = with_match_flags(ranked, network)
-    cur = F.col("_rn") == 1
-
-    def n(cond):
-        return F.count(F.when(cond, 1))
-
-    stats = flagged.agg(
-        n(F.col("_rn") > F.col("_rk")).alias("repeated_row"),
-        n((F.col("_rn") == F.col("_rk")) & (F.col("_rk") > 1)).alias("superseded_version"),
-        n(cur & F.col("_known_state_province").isNull()).alias("unknown_destination"),
-        n(cur & F.col("_known_product_name").isNull()).alias("unknown_product"),
-        n(cur & F.col("_known_ship_mode").isNull()).alias("unknown_ship_mode"),
-        n(cur & F.col("region").isNull()).alias("null_region"),
-        n(cur & F.col("division").isNull()).alias("null_division"),
-        n(cur & F.col("units").isNull()).alias("null_units"),
-        n(cur & F.col("gross_profit").isNull()).alias("null_gross_profit"),
-        n(cur & F.col("ship_date").isNull()).alias("null_ship_date"),
-        n(cur & (F.col("sales") == 0)).alias("zero_sales"),
-        n(cur & (F.col("ship_date") < F.col("order_date"))).alias("ship_before_order"),
+    by_load = Window.partitionBy("row_id").orderBy(F.col("ingested_at").desc())
+    ranked = loads.withColumn("_rn", F.row_number().over(by_load))
+    current = F.col("_rn") == 1
+    stats = ranked.agg(
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row"),
+        F.count(F.when(F.col("_rn") > 1, 1)).alias("superseded_version"),
+        *[F.count(F.when(current & F.col(name), 1)).alias(name) for name in line_checks],
     )
     pairs = ", ".join(f"'{c}', cast({c} as bigint)" for c in AUDIT_CHECKS)
     return stats.selectExpr(f"stack({len(AUDIT_CHECKS)}, {pairs}) as (check, rows)")

@@ -364,7 +364,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     processed, _, names = _training_inputs(spark, data_dir)
     frame = training.training_frame(processed).persist()
-    fitted = training.fit(name, frame, names)
+    fitted = training.fit(name, training.weighted_training_rows(frame), names)
     return training.held_out_predictions(fitted, frame)
 
 
@@ -388,11 +388,13 @@ def _train(spark: SparkSession, data_dir: str):
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     processed, _, names = _training_inputs(spark, data_dir)
     frame = training.training_frame(processed).persist()
+    train = training.weighted_training_rows(frame).persist()
     preds = []
     for name in training.MODEL_NAMES:
-        fitted = training.fit(name, frame, names)
+        fitted = training.fit(name, train, names)
         preds.append(training.held_out_predictions(fitted, frame).withColumn("model", F.lit(name)))
     all_preds = materialize(spark, preds[0].unionByName(preds[1]).unionByName(preds[2]), "predictions")
+    train.unpersist()
     frame.unpersist()
     return training.regression_metrics(all_preds)
 
