@@ -456,14 +456,14 @@ def recommend_with_trained_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the order lines into a processed-order table quarter by quarter of load time.
+    """Merge the order lines into a processed-order table year by year of load time.
 
     The state folder is new for each call; rerunning :func:`upsert.upsert_by_cutoffs`
     on the same folder resumes after the last merged cut-off.
     """
     lines = read_order_lines(spark, data_dir)
     state = OrderState(spark, new_run_dir(spark, "processed_orders_state"), _network(spark, data_dir), track_routes=False)
-    upsert.upsert_by_cutoffs(state, lines, upsert.quarterly_cutoffs(lines))
+    upsert.upsert_by_cutoffs(state, lines, upsert.calendar_cutoffs(lines, months=12))
     return state.processed()
 
 

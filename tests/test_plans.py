@@ -9,6 +9,7 @@ from shiplens.sources.tables import load_network, read_order_lines
 
 
 def _formatted(df):
+    df.sparkSession.catalog.clearCache()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
