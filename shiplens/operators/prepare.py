@@ -206,3 +206,20 @@ ORDER_LEAD_TIME_SQL = PROCESSED_ORDERS_CTE + "SELECT row_id, ship_mode, distance
 ORDER_ADJUSTED_PROFIT_SQL = (
     PROCESSED_ORDERS_CTE + "SELECT row_id, adjusted_gross_profit, profit_margin_pct FROM processed"
 )
+
+QUARANTINED_ORDERS_SQL = (
+    "WITH "
+    + CURRENT_LINES_CTE
+    + """, flagged AS (
+  SELECT c.*,
+         concat_ws(',',
+           CASE WHEN NOT EXISTS (SELECT 1 FROM destinations d WHERE d.state_province = c.state_province)
+                THEN 'state_province' END,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_name = c.product_name)
+                THEN 'product_name' END,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM ship_modes m WHERE m.ship_mode = c.ship_mode)
+                THEN 'ship_mode' END) AS unmatched_keys
+  FROM current_lines c
+)
+SELECT * FROM flagged WHERE unmatched_keys <> ''"""
+)

@@ -105,6 +105,12 @@ def prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.read_processed(spark, path)
 
 
+def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order lines that match no network key, with the names of the unmatched keys."""
+    network = _network(spark, data_dir)
+    return prep.quarantine_from_annotated(prep.annotate_orders(read_order_lines(spark, data_dir), network))
+
+
 def with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.with_distance(_processed(spark, data_dir)[0])
 
@@ -241,10 +247,6 @@ def compare_factories(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.compare_factories(processed, network).select(*scenarios.COMPARISON_COLUMNS)
 
 
-def _comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(spark, compare_factories(spark, data_dir), "comparison")
-
-
 def with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_factories(spark, data_dir).select(
         "product_name", "factory", "lead_time_change_pct", "profit_change_pct"
