@@ -298,3 +298,13 @@ def test_csv_round_trip_keeps_awkward_names(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "recs").glob("part-*.csv"))
     assert '""Famous""' in text
+
+
+def test_change_text_rounds_then_formats(spark):
+    recs = spark.createDataFrame(
+        [("a", 0.25, -18.26), ("b", None, 9.5), ("c", -0.04, 0.0)],
+        "product_name string, lead_time_change_pct double, profit_change_pct double",
+    )
+    got = {r.product_name: (r.lead_time_change_text, r.profit_change_text)
+           for r in recommendation_reports.with_change_text(recs).collect()}
+    assert got == {"a": ("+0.2%", "-18.3%"), "b": (None, "+9.5%"), "c": ("-0.0%", "+0.0%")}
