@@ -101,3 +101,15 @@ def test_first_run_build_finishes_after_a_stop(spark, small_dir, tmp_path):
     assert not resumed["processed_orders"].built_now and resumed["processed_orders"].path == path
     assert all(resumed[a].built_now for a in ("lead_time_model", "route_clusters", "recommendations"))
     assert not resumed["lead_time_model"].path.endswith("attempt-unfinished")
+
+
+def test_figure_tables_are_written_and_indexed(spark, small_dir):
+    index = {r.name: r for r in pipeline.figure_data(spark, small_dir).collect()}
+    assert list(sorted(index, key=lambda n: index[n].figure)) == pipeline.FIGURES
+    assert index["lead_time_histogram"].rows == 30
+    assert index["lead_time_by_ship_mode"].rows == 4
+    assert index["model_metrics"].rows == 3
+    network = load_network(spark, small_dir)
+    assert index["network_points"].rows == network.factories.count() + network.destinations.count()
+    sample = spark.read.parquet(index["distance_vs_lead_time_sample"].path)
+    assert sample.count() == index["distance_vs_lead_time_sample"].rows <= 2000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shiplens.functions.geo import haversine_miles
 from shiplens.operators import prepare, reports, routes, scenarios
 from shiplens.sources.tables import load_network, read_order_lines
-from tests.reference import compare
+from tests.sql_compare import compare
 
 lat = st.floats(min_value=-90, max_value=90, allow_nan=False)
 lon = st.floats(min_value=-180, max_value=180, allow_nan=False)
