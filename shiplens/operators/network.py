@@ -11,10 +11,6 @@ from shiplens.operators.frames import union_all
 from shiplens.sources.tables import NETWORK_KEYS, Network
 
 
-class UnknownKeyError(ValueError):
-    """Raised (inside the Spark job) when a strict lookup meets an unknown key."""
-
-
 def _fail_unless(known, message_prefix: str, value):
     """Filter predicate that is true for known rows and raises for unknown ones."""
     text = F.concat(F.lit(message_prefix), F.coalesce(value.cast("string"), F.lit("<null>")))

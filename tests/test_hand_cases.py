@@ -53,7 +53,7 @@ def test_distance_is_symmetric_and_non_negative(spark):
         assert x[0] == pytest.approx(y[0], rel=1e-12)
 
 
-def test_preparation_quarantines_unmatched_and_keeps_latest(spark):
+def test_preparation_quarantines_unmatched_and_keeps_latest(spark, tmp_path):
     network = small_network(spark)
     lines = order_lines(
         spark,
@@ -73,6 +73,10 @@ def test_preparation_quarantines_unmatched_and_keeps_latest(spark):
     quarantined = {r.row_id: r.unmatched_keys for r in prepare.quarantine_from_annotated(annotated).collect()}
     assert sorted(processed) == [1, 2, 5, 6]
     assert quarantined == {3: "state_province", 4: "ship_mode"}
+    path = str(tmp_path / "prepared")
+    prepare.write_prepared(annotated, path)
+    assert sorted(r.row_id for r in prepare.read_processed(spark, path).collect()) == [1, 2, 5, 6]
+    assert {r.row_id: r.unmatched_keys for r in prepare.read_quarantine(spark, path).collect()} == quarantined
     assert processed[2].units == 7
     assert processed[5].distance_miles is None and processed[5].lead_time_days is None
     assert processed[6].profit_margin_pct is None
