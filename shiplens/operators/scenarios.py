@@ -130,7 +130,11 @@ def compare_factories(
     matrix = distance_matrix(network, settings).select(
         "factory", "state_province", F.col("distance_miles")
     )
-    candidates = predictor(profile.join(F.broadcast(matrix), "state_province", "inner"))
+    # The matrix has factories x destinations rows; it is broadcast only when
+    # that product is within the bound, else Spark shuffles both sides.
+    if network.fits_broadcast("factories", "destinations"):
+        matrix = F.broadcast(matrix)
+    candidates = predictor(profile.join(matrix, "state_province", "inner"))
     d = F.col("distance_miles")
     pred = F.col("predicted_lead_time")
     c = F.lit(settings.cost_per_unit_mile)

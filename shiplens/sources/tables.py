@@ -46,6 +46,7 @@ class Network:
 
     ``small`` records whether every table passed the row-count check that
     allows broadcasting it; ``dim`` applies the broadcast hint only then.
+    ``rows`` holds the counted rows of each table.
     """
 
     destinations: DataFrame
@@ -53,11 +54,21 @@ class Network:
     products: DataFrame
     ship_modes: DataFrame
     small: bool = False
+    rows: dict | None = None
 
     def dim(self, name: str) -> DataFrame:
         df = getattr(self, name)
         return F.broadcast(df) if self.small else df
 
+    def fits_broadcast(self, *tables: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+        """Whether the product of the counted rows of ``tables`` is within the broadcast bound."""
+        if not self.rows:
+            return False
+        product = 1
+        for t in tables:
+            product *= self.rows[t]
+        return product <= max_rows
+
 
 def key_profile(df: DataFrame, key: str) -> tuple[int, int, int]:
     """Rows, distinct non-null keys and null keys of a dimension table."""
@@ -98,14 +109,16 @@ def network_from_frames(
     }
     profiles = key_profiles(frames)
     small = True
+    counted = {}
     for name in frames:
         rows, keys, nulls = profiles[name]
+        counted[name] = rows
         if strict and keys + nulls != rows:
             raise DuplicateKeyError(
                 f"{name}.{NETWORK_KEYS[name]} is not unique: {rows} rows, {keys} distinct keys"
             )
         small = small and rows <= broadcast_max_rows
-    return Network(small=small, **frames)
+    return Network(small=small, rows=counted, **frames)
 
 
 def load_network(spark: SparkSession, data_dir: str, strict: bool = True) -> Network:
