@@ -56,6 +56,19 @@ def route_summary(processed: DataFrame) -> DataFrame:
     )
 
 
+def lead_time_by_route_month(processed: DataFrame) -> DataFrame:
+    """Monthly mean lead time and order count per route, by order month.
+
+    A single partial aggregate; the result grows with routes x months only.
+    """
+    keys_present = F.col("current_factory").isNotNull() & F.col("region").isNotNull() & F.col("ship_mode").isNotNull()
+    return (
+        processed.where(keys_present)
+        .groupBy(*ROUTE_KEYS, F.trunc("order_date", "month").alias("order_month"))
+        .agg(F.avg("lead_time_days").alias("avg_lead_time"), F.count(F.lit(1)).alias("orders"))
+    )
+
+
 def route_baseline(routes: DataFrame) -> DataFrame:
     """Mean lead time and margin over routes, each route weighted equally."""
     return routes.agg(
@@ -256,3 +269,12 @@ SELECT current_factory, region, ship_mode,
        CASE WHEN s4 > 0 THEN (order_volume - m4) / s4 ELSE 0 END AS z_order_volume
 FROM routes, s"""
 )
+
+LEAD_TIME_BY_ROUTE_MONTH_SQL = (
+    PROCESSED_ORDERS_CTE
+    + """SELECT current_factory, region, ship_mode, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       avg(lead_time_days) AS avg_lead_time, count(*) AS orders
+FROM processed
+WHERE current_factory IS NOT NULL AND region IS NOT NULL AND ship_mode IS NOT NULL
+GROUP BY ALL"""
+)

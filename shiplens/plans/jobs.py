@@ -190,6 +190,11 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_ops.route_summary(_processed(spark, data_dir)[0])
 
 
+def lead_time_by_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean lead time and orders per route."""
+    return route_ops.lead_time_by_route_month(_processed(spark, data_dir)[0])
+
+
 def route_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_ops.route_baseline(route_summary(spark, data_dir))
 
@@ -341,6 +346,13 @@ def confidence_vs_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec_reports.confidence_vs_volume(recs, reports.product_volume(processed))
 
 
+def factory_load_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders each factory makes now and would make under the balanced recommendations."""
+    processed, network = _processed(spark, data_dir)
+    recs = scenarios.recommendations(scenarios.compare_factories(processed, network), DEFAULT.priority)
+    return rec_reports.factory_load_shift(recs, reports.product_volume(processed))
+
+
 def priority_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec_reports.priority_sweep(compare_factories(spark, data_dir))
 
