@@ -54,3 +54,46 @@ def test_volumes_and_histogram_counts_add_up(spark, odd_dir):
     assert per_product.where(F.col("n") != 1).count() == 0
     current = comparison.where("is_current").collect()
     assert all(r.lead_time_change_pct in (0.0, None) and r.profit_change_pct in (0.0, None) for r in current)
+
+
+candidate = st.tuples(
+    st.one_of(st.none(), st.floats(min_value=0.5, max_value=20, allow_nan=False)),
+    st.one_of(st.none(), st.floats(min_value=-1e4, max_value=1e4, allow_nan=False)),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.lists(candidate, min_size=1, max_size=5), min_size=1, max_size=4),
+    st.sampled_from([0.0, 0.25, 0.5, 1.0]),
+)
+def test_rankings_are_complete_and_decisions_consistent(spark, products, priority):
+    rows = []
+    for p, cands in enumerate(products):
+        for f, (lead, profit) in enumerate(cands):
+            rows.append((f"p{p}", f"f{f}", f == 0, lead, None, profit, None, 10 + p, 100.0))
+    compared = spark.createDataFrame(
+        rows,
+        "product_name string, factory string, is_current boolean, avg_predicted_lead_time double, "
+        "avg_distance_miles double, total_adjusted_profit double, avg_profit_margin_pct double, "
+        "order_volume bigint, total_sales double",
+    )
+    ranking_df = scenarios.rank_factories(scenarios.with_changes(compared), priority)
+    ranking = ranking_df.collect()
+    by_product = {}
+    for r in ranking:
+        by_product.setdefault(r.product_name, []).append(r)
+    for product, rs in by_product.items():
+        assert sorted(r.rank for r in rs) == list(range(1, len(rs) + 1))
+        assert sum(r.is_current for r in rs) == 1
+        assert all(0.0 <= r.score <= 1.0 + 1e-12 for r in rs)
+    recs = {r.product_name: r for r in scenarios.recommendations_from_ranking(ranking_df).collect()}
+    assert set(recs) == set(by_product)
+    for product, r in recs.items():
+        best = [x for x in by_product[product] if x.rank == 1][0]
+        assert r.recommended_factory == best.factory
+        assert r.current_factory == "f0"
+        if r.action == "Keep":
+            assert best.is_current and r.lead_time_change_pct == 0 and r.risk_flag == "N/A (Current)"
+        else:
+            assert not best.is_current and r.risk_flag != "N/A (Current)"
