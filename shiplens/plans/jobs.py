@@ -112,14 +112,17 @@ def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle miles from each processed order's current factory to its destination."""
     return prep.with_distance(_processed(spark, data_dir)[0])
 
 
 def with_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each processed order's built lead time with its ship mode and distance."""
     return prep.with_lead_time(_processed(spark, data_dir)[0])
 
 
 def with_adjusted_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each processed order's profit after the per-mile shipping cost, and its margin on sales."""
     return prep.with_adjusted_profit(_processed(spark, data_dir)[0])
 
 
@@ -127,58 +130,71 @@ def with_adjusted_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed orders in every region and ship mode present (null regions never pass)."""
     return reports.filter_orders(_processed(spark, data_dir)[0])
 
 
 def destination_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, mean lead time and coordinates per destination."""
     processed, network = _processed(spark, data_dir)
     return reports.destination_demand(processed, network)
 
 
 def relative_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map marker size per destination from its share of the busiest destination's orders."""
     processed, network = _processed(spark, data_dir)
     return reports.relative_demand(reports.destination_demand(processed, network))
 
 
 def lead_time_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lead time and orders per ship mode."""
     return reports.lead_time_by_ship_mode(_processed(spark, data_dir)[0])
 
 
 def division_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division: sales, adjusted profit and mean lead time to 2 places, and orders."""
     return reports.division_summary(_processed(spark, data_dir)[0])
 
 
 def division_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded total sales and adjusted profit per division."""
     return reports.division_totals(_processed(spark, data_dir)[0])
 
 
 def region_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines per region, ranked most frequent first."""
     return reports.region_volume(_processed(spark, data_dir)[0])
 
 
 def product_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed order lines per product."""
     return reports.product_volume(_processed(spark, data_dir)[0])
 
 
 def lead_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead-time counts in 30 equal-width bins from minimum to maximum."""
     return reports.lead_time_histogram(_processed(spark, data_dir)[0])
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted filter choices: regions and ship modes in orders, catalogue products."""
     processed, network = _processed(spark, data_dir)
     return reports.dimension_values(processed, network)
 
 
 def sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of 2,000 processed orders (all when fewer) for a scatter plot."""
     return reports.sample_orders(_processed(spark, data_dir)[0], seed=DEFAULT.seed)
 
 
 def date_signal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean recorded ship delay per mode, flagging faster modes that are not faster."""
     processed, network = _processed(spark, data_dir)
     return reports.date_signal_audit(processed, network)
 
 
 def lead_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of lead time per ship mode."""
     return reports.lead_time_quantiles_approx(_processed(spark, data_dir)[0])
 
 
@@ -196,10 +212,12 @@ def lead_time_by_route_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean lead time and margin across routes, each route weighted equally."""
     return route_ops.route_baseline(route_summary(spark, data_dir))
 
 
 def standardize_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population z-scores of the four clustering features per route."""
     return route_ops.standardize_routes(route_summary(spark, data_dir))
 
 
@@ -208,6 +226,7 @@ def _routes_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-of-ten k-means cluster (0-3, by ascending mean lead time) per route."""
     routes = _routes_table(spark, data_dir)
     return route_ops.assign_clusters(route_ops.standardize_routes(routes), routes)
 
@@ -228,18 +247,22 @@ def cluster_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and cluster label per route."""
     return _clustered(spark, data_dir).select(*schemas.ROUTE_KEYS, "cluster", "cluster_label")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean unscaled features and route count per cluster."""
     return route_ops.cluster_profile(_clustered(spark, data_dir))
 
 
 def cluster_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes per cluster label, most frequent first."""
     return route_ops.cluster_label_counts(_clustered(spark, data_dir))
 
 
 def slow_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes labelled slow or risky, slowest first."""
     return route_ops.slow_routes(_clustered(spark, data_dir))
 
 
@@ -253,40 +276,49 @@ def compare_factories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead-time and profit change of each candidate factory against the current one."""
     return compare_factories(spark, data_dir).select(
         "product_name", "factory", "lead_time_change_pct", "profit_change_pct"
     )
 
 
 def with_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed score, profit score and blended score per candidate at balanced priority."""
     return scenarios.with_score(compare_factories(spark, data_dir), DEFAULT.priority)
 
 
 def with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order volume and confidence per product."""
     return scenarios.with_confidence(compare_factories(spark, data_dir))
 
 
 def with_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit-risk flag of each candidate factory."""
     return scenarios.with_risk_flag(compare_factories(spark, data_dir))
 
 
 def rank_factories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every factory ranked for every product at balanced priority."""
     return scenarios.rank_factories(compare_factories(spark, data_dir), DEFAULT.priority)
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep-or-reassign decision per product at balanced priority."""
     return scenarios.recommendations(compare_factories(spark, data_dir), DEFAULT.priority)
 
 
 def top_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best non-current factories per product."""
     return scenarios.top_alternatives(rank_factories(spark, data_dir))
 
 
 def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current and recommended factory per product, side by side."""
     return scenarios.before_after(rank_factories(spark, data_dir))
 
 
 def factories_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's candidate factories ranked by predicted lead time."""
     return scenarios.factories_by_lead_time(compare_factories(spark, data_dir))
 
 
@@ -325,22 +357,27 @@ def export_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the balanced recommendations."""
     return rec_reports.recommendation_kpis(recommendations(spark, data_dir))
 
 
 def reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to move, largest lead-time improvement first."""
     return rec_reports.reassignments(recommendations(spark, data_dir))
 
 
 def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations that carry a profit risk."""
     return rec_reports.risk_alerts(recommendations(spark, data_dir))
 
 
 def profit_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All recommendations by profit change, worst first."""
     return rec_reports.profit_impact_ranking(recommendations(spark, data_dir))
 
 
 def confidence_vs_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommendation's confidence beside the product's order volume."""
     processed, network = _processed(spark, data_dir)
     recs = scenarios.recommendations(scenarios.compare_factories(processed, network), DEFAULT.priority)
     return rec_reports.confidence_vs_volume(recs, reports.product_volume(processed))
@@ -354,10 +391,12 @@ def factory_load_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations at each priority from 0 to 1 in steps of 0.05."""
     return rec_reports.priority_sweep(compare_factories(spark, data_dir))
 
 
 def kpis_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline recommendation figures at each priority of the sweep."""
     return rec_reports.kpis_by_priority(priority_sweep(spark, data_dir))
 
 
@@ -371,6 +410,7 @@ def _training_inputs(spark: SparkSession, data_dir: str):
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named model inputs, split and label for every modelling row."""
     processed, network = _processed(spark, data_dir)
     return feat.encode_features(processed, feat.vocabulary(processed, network))
 
@@ -383,14 +423,17 @@ def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the least-squares lead-time model."""
     return _fit_one(spark, data_dir, training.LINEAR)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the random-forest lead-time model."""
     return _fit_one(spark, data_dir, training.FOREST)
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the boosted-tree lead-time model."""
     return _fit_one(spark, data_dir, training.BOOSTED)
 
 
@@ -400,6 +443,7 @@ def _train(spark: SparkSession, data_dir: str):
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE, R2 and rows of each model's held-out predictions."""
     processed, _, names = _training_inputs(spark, data_dir)
     frame = training.training_frame(processed).persist()
     train = training.weighted_training_rows(frame).persist()
