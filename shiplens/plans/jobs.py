@@ -395,6 +395,11 @@ def priority_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec_reports.priority_sweep(compare_factories(spark, data_dir))
 
 
+def priority_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priorities at which each product's recommended factory changes."""
+    return rec_reports.priority_breakpoints(priority_sweep(spark, data_dir))
+
+
 def kpis_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline recommendation figures at each priority of the sweep."""
     return rec_reports.kpis_by_priority(priority_sweep(spark, data_dir))

@@ -312,3 +312,15 @@ def test_change_text_rounds_then_formats(spark):
     got = {r.product_name: (r.lead_time_change_text, r.profit_change_text)
            for r in recommendation_reports.with_change_text(recs).collect()}
     assert got == {"a": ("+0.2%", "-18.3%"), "b": (None, "+9.5%"), "c": ("-0.0%", "+0.0%")}
+
+
+def test_priority_breakpoints_of_the_conflict_product(spark):
+    sweep = recommendation_reports.priority_sweep(_trade_off_comparison(spark))
+    points = sorted(
+        (r.product_name, r.priority, r.from_factory, r.to_factory)
+        for r in recommendation_reports.priority_breakpoints(sweep).collect()
+    )
+    # Only the conflicting product changes: A (profit) -> C (balance) -> B (speed).
+    assert [p[0] for p in points] == ["conflict", "conflict"]
+    assert [(p[2], p[3]) for p in points] == [("A", "C"), ("C", "B")]
+    assert points[0][1] < points[1][1]
