@@ -228,6 +228,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     return signed.select("doc_id", *same_set).join(classes, same_set, "left").select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The documents without all but the first (by doc_id) of each near-duplicate class.
+
+    Columns stay as they are. Rows without doc_id are kept.
+    """
+    gone = near_duplicates(docs, size, percent).where(~F.col("kept")).select(F.col("doc_id").alias("repeated_id"))
+    return docs.join(gone.hint("shuffle_hash"), docs["doc_id"] == gone["repeated_id"], "left_anti")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents on three-word shingles, 85% or more in common."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), size=3, percent=85)

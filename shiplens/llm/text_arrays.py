@@ -52,15 +52,15 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
                 yield batch.slice(start, end - start)
 
 
-def whole_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches sorted by key so that no key is cut in two."""
+def whole_keys(batches: Iterable[pa.RecordBatch], column: str = "key") -> Iterator[pa.Table]:
+    """Regroup batches sorted by a column so that no value of it is cut in two."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch.column("key").to_numpy()
+        keys = batch.column(column).to_numpy()
         cut = int(np.searchsorted(keys, keys[-1]))
-        if cut or (held and held[-1].column("key")[-1].as_py() != keys[0]):
+        if cut or (held and held[-1].column(column)[-1].as_py() != keys[0]):
             yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
         held.append(batch.slice(cut))
