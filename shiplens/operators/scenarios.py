@@ -70,6 +70,11 @@ def order_profile(processed: DataFrame) -> DataFrame:
     )
 
 
+def profile_volume(profile: DataFrame) -> DataFrame:
+    """Processed order lines per product, from the profile."""
+    return profile.groupBy("product_name").agg(F.sum("n").alias("orders"))
+
+
 def mode_lead_lines(profile: DataFrame) -> DataFrame:
     """Least-squares line ``a + b d`` of lead time on distance per ship mode.
 

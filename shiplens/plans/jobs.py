@@ -269,10 +269,20 @@ def slow_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- scenarios
 
 
+def _scenario(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The factory comparison and the order profile behind it.
+
+    The profile is small and read several times, so it is saved: the order
+    lines are scanned and shuffled once.
+    """
+    processed, network = _processed(spark, data_dir)
+    profile = materialize(spark, scenarios.order_profile(processed), "order_profile")
+    return scenarios.compare_factories(processed, network, profile=profile), profile
+
+
 def compare_factories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product at every factory under the per-mode lead-time line."""
-    processed, network = _processed(spark, data_dir)
-    return scenarios.compare_factories(processed, network).select(*scenarios.COMPARISON_COLUMNS)
+    return _scenario(spark, data_dir)[0].select(*scenarios.COMPARISON_COLUMNS)
 
 
 def with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,10 +332,10 @@ def factories_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.factories_by_lead_time(compare_factories(spark, data_dir))
 
 
-def busiest_product(processed: DataFrame) -> str | None:
+def busiest_product(volume: DataFrame) -> str | None:
     """The product with the most processed orders (ties by name)."""
     row = (
-        reports.product_volume(processed)
+        volume
         .orderBy(F.col("orders").desc(), F.col("product_name").asc())
         .select("product_name")
         .first()
@@ -335,10 +345,9 @@ def busiest_product(processed: DataFrame) -> str | None:
 
 def comparison_view(spark: SparkSession, data_dir: str, product: str | None = None) -> DataFrame:
     """One product's comparison; by default the busiest product's."""
-    processed, network = _processed(spark, data_dir)
+    comparison, profile = _scenario(spark, data_dir)
     if product is None:
-        product = busiest_product(processed)
-    comparison = scenarios.compare_factories(processed, network)
+        product = busiest_product(scenarios.profile_volume(profile))
     return scenarios.comparison_view(comparison, product if product is not None else "")
 
 
@@ -378,16 +387,16 @@ def profit_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_vs_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation's confidence beside the product's order volume."""
-    processed, network = _processed(spark, data_dir)
-    recs = scenarios.recommendations(scenarios.compare_factories(processed, network), DEFAULT.priority)
-    return rec_reports.confidence_vs_volume(recs, reports.product_volume(processed))
+    comparison, profile = _scenario(spark, data_dir)
+    recs = scenarios.recommendations(comparison, DEFAULT.priority)
+    return rec_reports.confidence_vs_volume(recs, scenarios.profile_volume(profile))
 
 
 def factory_load_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders each factory makes now and would make under the balanced recommendations."""
-    processed, network = _processed(spark, data_dir)
-    recs = scenarios.recommendations(scenarios.compare_factories(processed, network), DEFAULT.priority)
-    return rec_reports.factory_load_shift(recs, reports.product_volume(processed))
+    comparison, profile = _scenario(spark, data_dir)
+    recs = scenarios.recommendations(comparison, DEFAULT.priority)
+    return rec_reports.factory_load_shift(recs, scenarios.profile_volume(profile))
 
 
 def priority_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,21 +528,21 @@ def recommend_with_trained_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the order lines into a processed-order table year by year of load time.
+    """Merge the order lines into a processed-order table quarter by quarter of load time.
 
     The state folder is new for each call; rerunning :func:`upsert.upsert_by_cutoffs`
     on the same folder resumes after the last merged cut-off.
     """
     lines = read_order_lines(spark, data_dir)
-    state = OrderState(spark, new_run_dir(spark, "processed_orders_state"), _network(spark, data_dir), track_routes=False)
-    upsert.upsert_by_cutoffs(state, lines, upsert.calendar_cutoffs(lines, months=12))
+    state = OrderState(spark, new_run_dir(spark, "processed_orders_state"), _network(spark, data_dir))
+    upsert.upsert_by_cutoffs(state, lines, upsert.calendar_cutoffs(lines))
     return state.processed()
 
 
-def stream_into_state(spark: SparkSession, data_dir: str, landing_dir: str, track_routes: bool) -> OrderState:
+def stream_into_state(spark: SparkSession, data_dir: str, landing_dir: str, max_bytes_per_trigger: int = 1 << 30) -> OrderState:
     """Run the ingest stream over a landing folder of order-line files until caught up."""
     run = new_run_dir(spark, "order_lines_stream")
-    state = OrderState(spark, f"{run}/state", _network(spark, data_dir), track_routes=track_routes)
-    query = ingest.run_ingest(state, landing_dir, f"{run}/checkpoint", max_files_per_trigger=1)
+    state = OrderState(spark, f"{run}/state", _network(spark, data_dir))
+    query = ingest.run_ingest(state, landing_dir, f"{run}/checkpoint", max_bytes_per_trigger)
     query.awaitTermination()
     return state

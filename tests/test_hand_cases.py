@@ -324,3 +324,25 @@ def test_priority_breakpoints_of_the_conflict_product(spark):
     assert [p[0] for p in points] == ["conflict", "conflict"]
     assert [(p[2], p[3]) for p in points] == [("A", "C"), ("C", "B")]
     assert points[0][1] < points[1][1]
+
+
+def test_csv_keeps_spaces_and_tells_empty_text_from_null(spark, tmp_path):
+    rows = [("  outer spaces ", "n/a"), ("", None), (None, "missing"), ("plain", "x")]
+    path = str(tmp_path / "spaces")
+    csv_io.write_csv(spark.createDataFrame(rows, "a string, b string"), path)
+    back = csv_io.read_csv(spark, path, schema="a string, b string")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    mapped = csv_io.read_csv(spark, path, schema="a string, b string", null_values=["n/a", "missing"])
+    assert {r.b for r in mapped.collect()} == {None, "x"}
+    headed = spark.createDataFrame([(1.0, 2)], "`Lead Time Days` double, `Units (each)` long")
+    assert csv_io.snake_case_columns(headed).columns == ["lead_time_days", "units_each"]
+
+
+def test_histogram_values_on_an_edge_open_their_bin(spark):
+    low, high, bins = 0.1, 7.3, 30
+    width = (high - low) / bins
+    edges = [low + i * width for i in range(bins)]
+    rows = [{"row_id": i, "region": "R", "ship_mode": "M", "lead_time_days": v} for i, v in enumerate([*edges, high])]
+    counts = {r.bin: (r.lower, r.orders) for r in reports.lead_time_histogram(processed_rows(spark, rows)).collect()}
+    assert {b: n for b, (_, n) in counts.items()} == {b: 2 if b == bins else 1 for b in range(1, bins + 1)}
+    assert [counts[b][0] for b in range(1, bins + 1)] == edges

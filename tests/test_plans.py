@@ -5,6 +5,7 @@ import io
 import re
 
 from shiplens.operators import prepare, reports, routes, scenarios
+from shiplens.plans import jobs
 from shiplens.sources.tables import load_network, read_order_lines
 
 
@@ -51,3 +52,19 @@ def test_reports_and_scenarios_aggregate_before_the_shuffle(spark, small_dir):
         assert "HashAggregate" in plan
         assert "EvalPython" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_scenario_jobs_scan_order_lines_once(spark, small_dir, monkeypatch):
+    saved = []
+    real = jobs.materialize
+
+    def noted(session, df, name="materialized"):
+        saved.append(_formatted(df))
+        return real(session, df, name)
+
+    monkeypatch.setattr(jobs, "materialize", noted)
+    for job in (jobs.compare_factories, jobs.recommendations, jobs.confidence_vs_volume, jobs.factory_load_shift):
+        saved.clear()
+        plans = [_formatted(job(spark, small_dir)), *saved]
+        assert sum(len(re.findall(r"Location: .*order_lines\.parquet", plan)) for plan in plans) == 1
+        assert sum(len(re.findall(r"Arguments: hashpartitioning\(row_id", plan)) for plan in plans) == 1
