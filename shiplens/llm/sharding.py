@@ -2,8 +2,9 @@
 
 Vector bin packing: each group of equal texts is a vector of its bytes, tokens
 and rows, and goes to the shard with whose remaining capacity it has the
-highest dot product. Small groups are first bundled by a hash of their text,
-so the packing handles a fixed number of items whatever the size of the corpus.
+highest dot product; the smallest items then even out the bytes. Small groups
+are first bundled by a hash of their text, so the packing handles a fixed
+number of items whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -18,17 +19,24 @@ from shiplens.plans.workspace import materialize
 SHARDS = 16
 #: Bundles of small groups. A group with more than one such part of all bytes, tokens or rows is packed by itself.
 BUNDLES = 4096
+#: Share of the items, the smallest, that is placed by bytes alone.
+EVENING_SHARE = 0.25
 
-_SIZES = ["size", "n_words", "n_rows"]
 _TEXT = ["text_hash", "text_crc32", "size"]
 
 
 def pack_vectors(items: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each item; columns are dimensions, each scaled to a total of 1."""
+    """The shard of each item; columns are dimensions, each scaled to a total of 1.
+
+    Items go in order of size. A group of many short texts fills a shard with
+    rows before bytes, so the last items even out the first dimension alone.
+    """
     room = np.full((shards, items.shape[1]), 1 / shards)
     out = np.zeros(len(items), dtype=np.int64)
-    for i in np.argsort(-items.max(axis=1), kind="stable"):
-        out[i] = np.argmax(room @ items[i])
+    order = np.argsort(-items.max(axis=1), kind="stable")
+    last = int(np.count_nonzero(items.max(axis=1)) * (1 - EVENING_SHARE))
+    for at, i in enumerate(order):
+        out[i] = np.argmax(room @ items[i] if at < last else room[:, 0])
         room[out[i]] -= items[i]
     return out
 
