@@ -15,6 +15,7 @@ from shiplens import schemas
 from shiplens.config import DEFAULT
 from shiplens.models import features as feat
 from shiplens.models import training
+from shiplens.operators import deliveries as delivery_ops
 from shiplens.operators import network as net_ops
 from shiplens.operators import prepare as prep
 from shiplens.operators import quality
@@ -30,6 +31,10 @@ from shiplens.streaming import ingest, upsert
 from shiplens.streaming.state import OrderState
 
 
+#: Values to keep; None keeps every value present, an empty list none.
+Choice = list[str] | None
+
+
 def _network(spark: SparkSession, data_dir: str, strict: bool = True) -> Network:
     return load_network(spark, data_dir, strict=strict)
 
@@ -126,18 +131,25 @@ def with_adjusted_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.with_adjusted_profit(_processed(spark, data_dir)[0])
 
 
+def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed delivery time per processed order; unusable reports are saved beside them with a reason."""
+    deliveries = spark.read.parquet(f"{data_dir}/deliveries.parquet")
+    judged = materialize(spark, delivery_ops.judge_reports(deliveries, _processed(spark, data_dir)[0]), "delivery_reports")
+    return delivery_ops.usable_reports(judged)
+
+
 # --------------------------------------------------------------- reports
 
 
-def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_orders(spark: SparkSession, data_dir: str, regions: Choice = None, ship_modes: Choice = None) -> DataFrame:
     """Processed orders in every region and ship mode present (null regions never pass)."""
-    return reports.filter_orders(_processed(spark, data_dir)[0])
+    return reports.filter_orders(_processed(spark, data_dir)[0], regions, ship_modes)
 
 
-def destination_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def destination_demand(spark: SparkSession, data_dir: str, regions: Choice = None, ship_modes: Choice = None) -> DataFrame:
     """Orders, mean lead time and coordinates per destination."""
     processed, network = _processed(spark, data_dir)
-    return reports.destination_demand(processed, network)
+    return reports.destination_demand(processed, network, regions, ship_modes)
 
 
 def relative_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,14 +158,14 @@ def relative_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.relative_demand(reports.destination_demand(processed, network))
 
 
-def lead_time_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_by_ship_mode(spark: SparkSession, data_dir: str, regions: Choice = None, ship_modes: Choice = None) -> DataFrame:
     """Mean lead time and orders per ship mode."""
-    return reports.lead_time_by_ship_mode(_processed(spark, data_dir)[0])
+    return reports.lead_time_by_ship_mode(_processed(spark, data_dir)[0], regions, ship_modes)
 
 
-def division_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def division_summary(spark: SparkSession, data_dir: str, regions: Choice = None, ship_modes: Choice = None) -> DataFrame:
     """Per division: sales, adjusted profit and mean lead time to 2 places, and orders."""
-    return reports.division_summary(_processed(spark, data_dir)[0])
+    return reports.division_summary(_processed(spark, data_dir)[0], regions, ship_modes)
 
 
 def division_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +183,9 @@ def product_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_volume(_processed(spark, data_dir)[0])
 
 
-def lead_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_histogram(spark: SparkSession, data_dir: str, regions: Choice = None, ship_modes: Choice = None) -> DataFrame:
     """Lead-time counts in 30 equal-width bins from minimum to maximum."""
-    return reports.lead_time_histogram(_processed(spark, data_dir)[0])
+    return reports.lead_time_histogram(_processed(spark, data_dir)[0], regions, ship_modes)
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +304,9 @@ def with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_score(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Speed score, profit score and blended score per candidate at balanced priority."""
-    return scenarios.with_score(compare_factories(spark, data_dir), DEFAULT.priority)
+    return scenarios.with_score(compare_factories(spark, data_dir), priority)
 
 
 def with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,14 +319,14 @@ def with_risk_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.with_risk_flag(compare_factories(spark, data_dir))
 
 
-def rank_factories(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_factories(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Every factory ranked for every product at balanced priority."""
-    return scenarios.rank_factories(compare_factories(spark, data_dir), DEFAULT.priority)
+    return scenarios.rank_factories(compare_factories(spark, data_dir), priority)
 
 
-def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendations(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Keep-or-reassign decision per product at balanced priority."""
-    return scenarios.recommendations(compare_factories(spark, data_dir), DEFAULT.priority)
+    return scenarios.recommendations(compare_factories(spark, data_dir), priority)
 
 
 def top_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 Jobs never pick a machine-local folder. The output root is, in order: the
 session setting ``shiplens.output.dir``; a ``shiplens`` folder under the
 cluster's checkpoint directory (``spark.checkpoint.dir``); a ``shiplens``
-folder under the SQL warehouse directory. Each run writes into its own new
+folder under the SQL warehouse directory, unless that is a local folder while
+the session runs on a cluster. Each run writes into its own new
 folder below the root, so a run never replaces another run's files.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,11 @@ def output_root(spark: SparkSession) -> str:
     ckpt = checkpoint_dir(spark)
     if ckpt:
         return f"{ckpt.rstrip('/')}/shiplens"
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shiplens"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    local_session = spark.sparkContext.master.split("[")[0] == "local"
+    if not local_session and re.match("(file:)?/", warehouse):
+        raise ValueError(f"{warehouse} is local to each machine: set spark.checkpoint.dir or {OUTPUT_DIR_SETTING} to a shared folder")
+    return f"{warehouse}/shiplens"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -12,7 +12,7 @@ import decimal
 import math
 from collections import Counter
 
-TABLE_NAMES = ["order_lines", "destinations", "factories", "products", "ship_modes"]
+TABLE_NAMES = ["order_lines", "deliveries", "destinations", "factories", "products", "ship_modes"]
 
 
 def duckdb_rows(data_dir: str, sql: str):
