@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiplens.operators.prepare import CURRENT_LINES_CTE
@@ -69,13 +69,11 @@ AUDIT_CHECKS = [
 def order_quality_audit(order_lines: DataFrame, network: Network) -> DataFrame:
     """Count each kind of defect; every check appears, with 0 when clean.
 
-    Rows equal in row_id and ingested_at are identical copies, so the lines
-    are first reduced to one row per (row_id, ingested_at) with a copy count
-    and the per-line check flags. That reduction is a partial aggregate, so
-    even a line repeated millions of times is collapsed inside each task
-    before the shuffle. A window over row_id then ranks the distinct loads:
-    loads below the latest are superseded versions, and the latest carries
-    the per-line checks. Everything ends in one global aggregate.
+    Rows equal in row_id and ingested_at are identical copies. One aggregate
+    per row_id keeps its number of rows, its few distinct load times and the
+    check flags of the latest load. It is partial, so even a line repeated
+    millions of times is collapsed inside each task before the only shuffle of
+    order lines. Everything ends in one global aggregate.
     """
     flagged = with_match_flags(
         order_lines.select(
@@ -106,17 +104,14 @@ def order_quality_audit(order_lines: DataFrame, network: Network) -> DataFrame:
         "zero_sales": F.coalesce(F.col("sales") == 0, F.lit(False)),
         "ship_before_order": F.coalesce(F.col("ship_date") < F.col("order_date"), F.lit(False)),
     }
-    loads = flagged.groupBy("row_id", "ingested_at").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.max(cond).alias(name) for name, cond in line_checks.items()],
+    latest = F.max(F.struct("ingested_at", *[cond.alias(name) for name, cond in line_checks.items()]))
+    lines = flagged.groupBy("row_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.size(F.collect_set("ingested_at")).alias("_loads"), latest.alias("_latest")
     )
-    by_load = Window.partitionBy("row_id").orderBy(F.col("ingested_at").desc())
-    ranked = loads.withColumn("_rn", F.row_number().over(by_load))
-    current = F.col("_rn") == 1
-    stats = ranked.agg(
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row"),
-        F.count(F.when(F.col("_rn") > 1, 1)).alias("superseded_version"),
-        *[F.count(F.when(current & F.col(name), 1)).alias(name) for name in line_checks],
+    stats = lines.agg(
+        F.coalesce(F.sum(F.col("_rows") - F.col("_loads")), F.lit(0)).alias("repeated_row"),
+        F.coalesce(F.sum(F.col("_loads") - 1), F.lit(0)).alias("superseded_version"),
+        *[F.count(F.when(F.col("_latest").getField(name), 1)).alias(name) for name in line_checks],
     )
     pairs = ", ".join(f"'{c}', cast({c} as bigint)" for c in AUDIT_CHECKS)
     return stats.selectExpr(f"stack({len(AUDIT_CHECKS)}, {pairs}) as (check, rows)")

@@ -68,3 +68,8 @@ def test_scenario_jobs_scan_order_lines_once(spark, small_dir, monkeypatch):
         plans = [_formatted(job(spark, small_dir)), *saved]
         assert sum(len(re.findall(r"Location: .*order_lines\.parquet", plan)) for plan in plans) == 1
         assert sum(len(re.findall(r"Arguments: hashpartitioning\(row_id", plan)) for plan in plans) == 1
+
+
+def test_quality_audit_shuffles_order_lines_once(spark, small_dir):
+    plan = _formatted(jobs.order_quality_audit(spark, small_dir))
+    assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
