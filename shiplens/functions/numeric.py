@@ -17,6 +17,11 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
+def decimal_text(x: Column, places: int) -> Column:
+    """The rounded number as text with that many decimals; null stays null."""
+    return F.when(x.isNotNull(), F.format_string(f"%.{places}f", round_half_even(x, places)))
+
+
 def signed_percent_text(x: Column) -> Column:
     """Text such as ``+12.3%`` with one decimal; null stays null."""
     return F.when(x.isNotNull(), F.format_string("%+.1f%%", F.rint(x * 10) / 10))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiplens.sources.tables import Network
+
 DELIVERY_COLUMNS = ["row_id", "order_date", "current_factory", "region", "ship_mode", "distance_miles", "carrier", "delivered_at", "delivery_days"]
 DAY_MICROSECONDS = 86_400_000_000
 
@@ -32,6 +34,38 @@ def usable_reports(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).select(*DELIVERY_COLUMNS)
 
 
+def calibrate_ship_modes(delivered: DataFrame, network: Network) -> DataFrame:
+    """Handling delay and transit speed of each ship mode, fitted to observed deliveries.
+
+    The least-squares line of delivery days on distance gives the delay at
+    distance 0 and, from its slope, the miles per day; ``residual_days`` is the
+    spread around the line. A mode with fewer than two distinct distances has
+    no line, and one whose deliveries don't take longer over distance no speed.
+    """
+    days, miles = F.col("delivery_days"), F.col("distance_miles")
+    has_line = F.min(miles) < F.max(miles)
+    unexplained = F.regr_syy(days, miles) - F.regr_sxy(days, miles) * F.regr_slope(days, miles)
+    lines = (
+        delivered.where(miles.isNotNull())
+        .groupBy("ship_mode")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.when(has_line, F.regr_intercept(days, miles)).alias("fitted_base_days"),
+            F.when(has_line, F.regr_slope(days, miles)).alias("slope"),
+            F.when(has_line, F.sqrt(F.greatest(unexplained, F.lit(0.0)) / F.count(F.lit(1)))).alias("residual_days"),
+        )
+    )
+    return network.ship_modes.join(lines, "ship_mode", "left").select(
+        "ship_mode",
+        "base_days",
+        "miles_per_day",
+        F.coalesce("deliveries", F.lit(0)).alias("deliveries"),
+        "fitted_base_days",
+        F.when(F.col("slope") > 0, 1 / F.col("slope")).alias("fitted_miles_per_day"),
+        "residual_days",
+    )
+
+
 # Reference SQL (DuckDB); ``processed`` is the query that prepares the orders.
 DELIVERY_TIMES_SQL = """
 WITH processed AS ({processed}),
@@ -43,3 +77,19 @@ SELECT p.row_id, p.order_date, p.current_factory, p.region, p.ship_mode, p.dista
 FROM latest l JOIN processed p USING (row_id)
 WHERE epoch_us(l.delivered_at) / 86400000000.0 >= date_diff('day', DATE '1970-01-01', p.order_date)
 """
+
+SHIP_MODE_CALIBRATION_SQL = """
+WITH delivered AS ({delivered}),
+lines AS (
+  SELECT ship_mode, count(*) AS n, regr_intercept(delivery_days, distance_miles) AS a,
+         regr_slope(delivery_days, distance_miles) AS b, count(DISTINCT distance_miles) AS distances
+  FROM delivered WHERE distance_miles IS NOT NULL GROUP BY ship_mode),
+spread AS (
+  SELECT ship_mode, stddev_pop(delivery_days - a - b * distance_miles) AS residual_days
+  FROM delivered JOIN lines USING (ship_mode) WHERE distance_miles IS NOT NULL GROUP BY ship_mode)
+SELECT m.ship_mode, m.base_days, m.miles_per_day, coalesce(n, 0) AS deliveries,
+       CASE WHEN distances > 1 THEN a END AS fitted_base_days,
+       CASE WHEN distances > 1 AND b > 0 THEN 1 / b END AS fitted_miles_per_day,
+       CASE WHEN distances > 1 THEN residual_days END AS residual_days
+FROM ship_modes m LEFT JOIN lines USING (ship_mode) LEFT JOIN spread USING (ship_mode)
+"""

@@ -12,11 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiplens.functions.numeric import round_half_even
-from shiplens.operators.frames import with_scalars
+from shiplens.operators.frames import union_all, with_scalars
 from shiplens.operators.prepare import PROCESSED_ORDERS_CTE
 from shiplens.schemas import ROUTE_KEYS
 
@@ -36,16 +36,17 @@ class ClusteringError(ValueError):
     """The route table cannot be clustered (too few routes or a null feature)."""
 
 
-def route_summary(processed: DataFrame) -> DataFrame:
+def route_summary(processed: DataFrame, *periods: Column) -> DataFrame:
     """Per route: mean lead time, distance and margin, order count and units.
 
     Rows with a null key are left out. The margin is a mean of row margins,
-    not a ratio of sums. Units sum to 0 when all are null.
+    not a ratio of sums. Units sum to 0 when all are null. With ``periods``,
+    such as the order year, each route has one row per period.
     """
     keys_present = F.col("current_factory").isNotNull() & F.col("region").isNotNull() & F.col("ship_mode").isNotNull()
     return (
         processed.where(keys_present)
-        .groupBy(*ROUTE_KEYS)
+        .groupBy(*periods, *ROUTE_KEYS)
         .agg(
             F.avg("lead_time_days").alias("avg_lead_time"),
             F.avg("distance_miles").alias("avg_distance"),
@@ -203,6 +204,39 @@ def cluster_routes(routes: DataFrame, k: int = 4, seed: int = 42, restarts: int
     return label_clusters(clustered).select(*ROUTE_COLUMNS)
 
 
+def cluster_yearly_routes(yearly: DataFrame, k: int = 4) -> DataFrame:
+    """Each year's routes, clustered and labelled against that year's baseline.
+
+    ``yearly`` is a saved route summary by ``year``. Routes with a null feature
+    take no part and get no cluster, nor does any route of a year with fewer
+    than ``k`` distinct routes. The years are clustered at the same time.
+    """
+    complete = yearly.dropna(subset=FEATURES)
+    distinct = complete.select("year", *FEATURES).distinct().groupBy("year").count()
+    years = [r["year"] for r in distinct.where(F.col("count") >= k).collect()]
+    if not years:
+        return yearly.withColumns({"cluster": F.lit(None).cast("int"), "cluster_label": F.lit(None).cast("string")})
+
+    def one_year(year: int) -> DataFrame:
+        clustered = cluster_routes(complete.where(F.col("year") == year).drop("year"), k=k)
+        return clustered.select(F.lit(year).alias("year"), *ROUTE_KEYS, "cluster", "cluster_label")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        labelled = union_all(list(pool.map(one_year, years)))
+    return yearly.join(labelled, ["year", *ROUTE_KEYS], "left")
+
+
+def label_drift(labelled: DataFrame) -> DataFrame:
+    """Each route's label beside the one it had the year before, marking routes that turned slow."""
+    by_year = Window.partitionBy(*ROUTE_KEYS).orderBy("year")
+    previous = F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag("cluster_label").over(by_year))
+    slow, was_slow = F.col("cluster_label").contains("Slow"), F.col("previous_label").contains("Slow")
+    return labelled.withColumn("previous_label", previous).select(
+        "year", *ROUTE_KEYS, *FEATURES, "cluster", "cluster_label", "previous_label",
+        F.coalesce(slow & ~was_slow, F.lit(False)).alias("turned_slow"),
+    )
+
+
 def cluster_profile(clustered: DataFrame) -> DataFrame:
     """Per cluster: unweighted means of the unscaled features (2 places) and route count."""
     return clustered.groupBy("cluster").agg(

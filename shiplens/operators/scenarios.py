@@ -294,8 +294,11 @@ def rank_factories(comparison: DataFrame, priority: float = 0.5, settings: Setti
     return rank_with_priority_column(comparison, F.lit(p), ["product_name"], settings).select(*RANKING_COLUMNS)
 
 
-def recommendations_from_ranking(ranking: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The rank-1 row of each product as a Keep or Reassign decision."""
+def recommendations_from_ranking(ranking: DataFrame, keys: list[str] | None = None, also: list[str] | None = None) -> DataFrame:
+    """The rank-1 row of each product as a Keep or Reassign decision.
+
+    ``also`` names further columns of the recommended factory to carry along.
+    """
     keys = keys or ["product_name"]
     w = Window.partitionBy(*keys)
     current = F.max(F.when(F.col("is_current"), F.col("factory"))).over(w)
@@ -314,6 +317,7 @@ def recommendations_from_ranking(ranking: DataFrame, keys: list[str] | None = No
             F.when(keep, F.lit(0.0)).otherwise(F.col("profit_change_pct")).alias("profit_change_pct"),
             "confidence_score",
             F.when(keep, F.lit(RISK_CURRENT)).otherwise(F.col("risk_flag")).alias("risk_flag"),
+            *(also or []),
         )
     )
 
@@ -323,6 +327,46 @@ def recommendations(comparison: DataFrame, priority: float = 0.5, settings: Sett
     return recommendations_from_ranking(rank_factories(comparison, priority, settings))
 
 
+def plan_impact(profile: DataFrame, plan: DataFrame, network: Network, settings: Settings = DEFAULT) -> DataFrame:
+    """Lead time, distance and profit per customer region before and after a reassignment plan.
+
+    ``plan`` has one row (product_name, planned_factory) per product to move;
+    other products stay. Works on the order profile (see :func:`order_profile`),
+    with the same lines, distances and profit rule as :func:`compare_factories`.
+    Orders at a factory without a known distance have no prediction or profit.
+    """
+    current = network.dim("products").select("product_name", "current_factory")
+    matrix = distance_matrix(network, settings)
+    if network.fits_broadcast("factories", "destinations"):
+        matrix = F.broadcast(matrix)
+    planned = F.coalesce("planned_factory", "current_factory")
+    placed = (
+        profile.drop("distance")
+        .join(current, "product_name", "left")
+        .join(plan, "product_name", "left")
+        .withColumn("moved", ~planned.eqNullSafe(F.col("current_factory")))
+        .withColumn("place", F.explode(F.array(*[F.struct(F.lit(when).alias("when"), f.alias("factory")) for when, f in (("before", F.col("current_factory")), ("after", planned))])))
+        .select("*", "place.when", "place.factory")
+    )
+    scored = line_predictor(mode_lead_lines(profile))(placed.join(matrix, ["factory", "state_province"], "left"))
+    distance, lead = F.col("distance_miles"), F.col("predicted_lead_time")
+    profit = F.when(F.col("profit_n") > 0, F.col("gp_sum") - F.lit(settings.cost_per_unit_mile) * distance * F.col("units_sum"))
+
+    def at(when: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("when") == when, value))
+
+    def mean(when: str, value: Column) -> Column:
+        return ratio(at(when, value * F.col("n")), at(when, F.when(value.isNotNull(), F.col("n"))))
+
+    return scored.groupBy("region").agg(
+        at("after", F.col("n")).alias("orders"),
+        F.coalesce(at("after", F.when(F.col("moved"), F.col("n"))), F.lit(0)).alias("moved_orders"),
+        *[mean(when, value).alias(f"{name}_{when}") for name, value in (("lead_time", lead), ("distance", distance)) for when in ("before", "after")],
+        at("before", profit).alias("profit_before"),
+        at("after", profit).alias("profit_after"),
+    )
+
+
 def top_alternatives(ranking: DataFrame, top_n: int = 3) -> DataFrame:
     """The ``top_n`` best non-current factories per product, even when the current one wins."""
     w = Window.partitionBy("product_name").orderBy("rank")
@@ -509,3 +553,26 @@ SELECT factory, is_current, avg_predicted_lead_time, avg_distance_miles, total_a
        lead_time_change_pct, profit_change_pct
 FROM comparison WHERE product_name = (SELECT product_name FROM busiest)"""
 )
+
+PLAN_IMPACT_SQL = (
+    RECOMMENDATIONS_CTE
+    + """, miles AS (
+  SELECT f.factory, d.state_province, """
+    + haversine_sql("f.lat", "f.lon", "d.lat", "d.lon")
+    + """ AS dist
+  FROM destinations d CROSS JOIN factories f
+), placed AS (
+  SELECT p.*, coalesce(r.recommended_factory, p.current_factory) AS planned
+  FROM processed p LEFT JOIN recs r ON p.product_name = r.product_name
+)
+SELECT p.region, count(*) AS orders,
+       CAST(count(*) FILTER (WHERE p.planned IS DISTINCT FROM p.current_factory) AS BIGINT) AS moved_orders,
+       avg(l.a + l.b * b.dist) AS lead_time_before, avg(l.a + l.b * a.dist) AS lead_time_after,
+       avg(b.dist) AS distance_before, avg(a.dist) AS distance_after,
+       sum(p.gross_profit - 0.05 * b.dist * p.units) AS profit_before,
+       sum(p.gross_profit - 0.05 * a.dist * p.units) AS profit_after
+FROM placed p LEFT JOIN lines l ON p.ship_mode = l.ship_mode
+LEFT JOIN miles b ON b.factory = p.current_factory AND b.state_province = p.state_province
+LEFT JOIN miles a ON a.factory = p.planned AND a.state_province = p.state_province
+GROUP BY p.region"""
+)

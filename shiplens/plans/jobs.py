@@ -22,7 +22,7 @@ from shiplens.operators import quality
 from shiplens.operators import recommendation_reports as rec_reports
 from shiplens.operators import reports
 from shiplens.operators import routes as route_ops
-from shiplens.operators import scenarios
+from shiplens.operators import hotspots, scenarios, shipping_costs
 from shiplens.operators.versions import current_versions
 from shiplens.plans.workspace import materialize, new_run_dir
 from shiplens.sources import csv_io, model_store
@@ -138,6 +138,17 @@ def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_ops.usable_reports(judged)
 
 
+def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Network]:
+    processed, network = _processed(spark, data_dir)
+    deliveries = spark.read.parquet(f"{data_dir}/deliveries.parquet")
+    return delivery_ops.usable_reports(delivery_ops.judge_reports(deliveries, processed)), network
+
+
+def calibrate_ship_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ship mode's assumed delay and speed beside those fitted to observed deliveries."""
+    return delivery_ops.calibrate_ship_modes(*_delivered(spark, data_dir))
+
+
 # --------------------------------------------------------------- reports
 
 
@@ -210,6 +221,16 @@ def lead_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lead_time_quantiles_approx(_processed(spark, data_dir)[0])
 
 
+def lead_time_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factory, region and product combinations by the days they add above the mean lead time."""
+    return hotspots.lead_time_hotspots(_processed(spark, data_dir)[0])
+
+
+def avoidable_shipping_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping cost per factory and region, and the least it could be from the nearest factory."""
+    return shipping_costs.avoidable_shipping_cost(*_processed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- routes
 
 
@@ -278,6 +299,13 @@ def slow_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_ops.slow_routes(_clustered(spark, data_dir))
 
 
+def route_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's cluster label by year, beside the year before, to spot routes that turn slow."""
+    orders = _processed(spark, data_dir)[0].where(F.col("order_date").isNotNull())
+    yearly = materialize(spark, route_ops.route_summary(orders, F.year("order_date").alias("year")), "yearly_routes")
+    return route_ops.label_drift(materialize(spark, route_ops.cluster_yearly_routes(yearly), "yearly_route_clusters"))
+
+
 # ------------------------------------------------------------- scenarios
 
 
@@ -377,6 +405,23 @@ def export_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, path, schema=schemas.RECOMMENDATIONS)
 
 
+def decision_sheet(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
+    """Printable decision per product, with figures as readers see them."""
+    return rec_reports.decision_sheet(rank_factories(spark, data_dir, priority))
+
+
+def reassignment_plan_impact(spark: SparkSession, data_dir: str, plan: dict[str, str] | None = None) -> DataFrame:
+    """What a plan (new factory by product) does to each region; by default the balanced recommendations."""
+    processed, network = _processed(spark, data_dir)
+    profile = materialize(spark, scenarios.order_profile(processed), "order_profile")
+    if plan is None:
+        recs = scenarios.recommendations(scenarios.compare_factories(processed, network, profile=profile), DEFAULT.priority)
+        moves = recs.select("product_name", F.col("recommended_factory").alias("planned_factory"))
+    else:
+        moves = spark.createDataFrame(list(plan.items()), "product_name string, planned_factory string")
+    return scenarios.plan_impact(profile, moves, network)
+
+
 def recommendation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the balanced recommendations."""
     return rec_reports.recommendation_kpis(recommendations(spark, data_dir))
@@ -429,21 +474,21 @@ def kpis_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
-def _training_inputs(spark: SparkSession, data_dir: str):
+def _training_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The columns that training reads, saved since every fit reads them, and the feature names."""
     processed, network = _processed(spark, data_dir)
-    processed = materialize(spark, processed, "processed_for_training")
-    return processed, network, feat.vocabulary(processed, network)
+    orders = materialize(spark, processed.select("row_id", *training.INPUT_COLUMNS, training.LABEL), "training_orders")
+    return orders, feat.vocabulary(orders, network)
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named model inputs, split and label for every modelling row."""
-    processed, network = _processed(spark, data_dir)
-    return feat.encode_features(processed, feat.vocabulary(processed, network))
+    return feat.encode_features(*_training_inputs(spark, data_dir))
 
 
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    processed, _, names = _training_inputs(spark, data_dir)
-    frame = training.training_frame(processed).persist()
+    orders, names = _training_inputs(spark, data_dir)
+    frame = training.training_frame(orders)
     fitted = training.fit(name, training.weighted_training_rows(frame), names)
     return training.held_out_predictions(fitted, frame)
 
@@ -463,76 +508,77 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_one(spark, data_dir, training.BOOSTED)
 
 
-def _train(spark: SparkSession, data_dir: str):
-    processed, network, names = _training_inputs(spark, data_dir)
-    return processed, network, training.train_models(processed, names)
-
-
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE, R2 and rows of each model's held-out predictions."""
-    processed, _, names = _training_inputs(spark, data_dir)
-    frame = training.training_frame(processed).persist()
-    train = training.weighted_training_rows(frame).persist()
-    preds = []
-    for name in training.MODEL_NAMES:
-        fitted = training.fit(name, train, names)
-        preds.append(training.held_out_predictions(fitted, frame).withColumn("model", F.lit(name)))
-    all_preds = materialize(spark, preds[0].unionByName(preds[1]).unionByName(preds[2]), "predictions")
-    train.unpersist()
-    frame.unpersist()
-    return training.regression_metrics(all_preds)
+    trained = training.train_models(*_training_inputs(spark, data_dir))
+    return trained.metrics_frame(spark).select("model", "rmse", "mae", "r2", F.col("test_rows").alias("rows"))
+
+
+def _save(spark: SparkSession, trained: training.TrainedModels, job: str = "lead_time_model") -> str:
+    path = new_run_dir(spark, job)
+    model_store.save_model(spark, trained, path)
+    return path
+
+
+def _saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
+    """The folder of a saved model: the one given, or a newly trained one."""
+    return model_dir or _save(spark, training.train_models(*_training_inputs(spark, data_dir)))
 
 
 def train_lead_time_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and compare the three regressors; save the best with its metadata."""
-    _, _, trained = _train(spark, data_dir)
-    model_store.save_model(spark, trained, new_run_dir(spark, "lead_time_model"))
+    trained = training.train_models(*_training_inputs(spark, data_dir))
+    _save(spark, trained)
     return trained.metrics_frame(spark)
 
 
-def model_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save, and flatten the saved metadata to one row per model."""
-    _, _, trained = _train(spark, data_dir)
-    path = new_run_dir(spark, "lead_time_model")
-    model_store.save_model(spark, trained, path)
-    return model_store.read_model_metrics(spark, path)
+def train_delivery_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and compare the regressors on observed delivery days; save the best with its metadata."""
+    delivered, network = _delivered(spark, data_dir)
+    columns = ["row_id", *training.INPUT_COLUMNS, "order_month", "delivery_days"]
+    orders = materialize(spark, feat.with_order_month(delivered).select(columns), "delivery_training_orders")
+    names = feat.vocabulary(orders, network) + feat.ORDER_MONTH_NAMES
+    trained = training.train_models(orders, names, label="delivery_days")
+    _save(spark, trained, "delivery_model")
+    return trained.metrics_frame(spark)
 
 
-def predict_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every processed order with the saved best model."""
-    processed, _, trained = _train(spark, data_dir)
-    path = new_run_dir(spark, "lead_time_model")
-    model_store.save_model(spark, trained, path)
-    fitted = model_store.load_model(spark, path)
-    rows = processed.where(F.col("distance_miles").isNotNull())
+def model_metrics_table(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Metadata of a saved model, flattened to one row per model; trains one when none is given."""
+    return model_store.read_model_metrics(spark, _saved_model(spark, data_dir, model_dir))
+
+
+def predict_lead_time(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every processed order with a saved model; trains one when none is given."""
+    fitted = model_store.load_model(spark, _saved_model(spark, data_dir, model_dir))
+    rows = _processed(spark, data_dir)[0].where(F.col("distance_miles").isNotNull())
     return training.predict_lead_time(fitted, rows).select("row_id", "lead_time_days", "predicted_lead_time")
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the in-memory and the reloaded best model on the test split."""
-    processed, _, trained = _train(spark, data_dir)
-    path = new_run_dir(spark, "lead_time_model")
-    model_store.save_model(spark, trained, path)
-    reloaded = model_store.load_model(spark, path)
-    test = training.training_frame(processed).where(F.col("split") == "test")
-    first = training.predict_lead_time(trained.best_model, test, "prediction")
-    second = training.predict_lead_time(reloaded, test, "reloaded_prediction")
-    return first.select("row_id", "prediction").join(second.select("row_id", "reloaded_prediction"), "row_id", "inner")
+    orders, names = _training_inputs(spark, data_dir)
+    trained = training.train_models(orders, names)
+    reloaded = model_store.load_model(spark, _save(spark, trained))
+    test = training.training_frame(orders).where(F.col("split") == "test")
+    first = training.predict_lead_time(trained.best_model, test, "first_prediction")
+    both = training.predict_lead_time(reloaded, first, "reloaded_prediction")
+    return both.select("row_id", F.col("first_prediction").alias("prediction"), "reloaded_prediction")
 
 
-def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 12, model_dir: str | None = None) -> DataFrame:
     """The best model's k most important named inputs; no rows for a linear model."""
-    _, _, trained = _train(spark, data_dir)
-    pairs = training.feature_importances(trained.best_model) or []
-    schema = "feature string, importance double"
-    return training.top_importances(spark.createDataFrame(pairs, schema), k)
+    fitted = model_store.load_model(spark, _saved_model(spark, data_dir, model_dir))
+    pairs = training.feature_importances(fitted) or []
+    return training.top_importances(spark.createDataFrame(pairs, "feature string, importance double"), k)
 
 
-def recommend_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations whose lead times come from the trained best model."""
-    processed, network, trained = _train(spark, data_dir)
-    predictor = training.model_predictor(trained.best_model)
-    comparison = scenarios.compare_factories(processed, network, predictor=predictor)
+def recommend_with_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Recommendations whose lead times come from a saved model; trains one when none is given."""
+    fitted = model_store.load_model(spark, _saved_model(spark, data_dir, model_dir))
+    processed, network = _processed(spark, data_dir)
+    profile = materialize(spark, scenarios.order_profile(processed), "order_profile")
+    comparison = scenarios.compare_factories(processed, network, training.model_predictor(fitted), profile=profile)
     return scenarios.recommendations(comparison, DEFAULT.priority)
 
 
