@@ -201,6 +201,7 @@ PROCESSED_ORDERS_CTE = (
 
 PROCESSED_ORDERS_SQL = PROCESSED_ORDERS_CTE + "SELECT * FROM processed"
 CURRENT_ORDER_LINES_SQL = "WITH " + CURRENT_LINES_CTE + " SELECT * FROM current_lines"
+DISPLAY_ORDERS_SQL = PROCESSED_ORDERS_CTE + "SELECT * EXCLUDE (order_id, customer_id, gross_profit) FROM processed"
 ORDER_DISTANCE_SQL = PROCESSED_ORDERS_CTE + "SELECT row_id, current_factory, state_province, distance_miles FROM processed"
 ORDER_LEAD_TIME_SQL = PROCESSED_ORDERS_CTE + "SELECT row_id, ship_mode, distance_miles, lead_time_days FROM processed"
 ORDER_ADJUSTED_PROFIT_SQL = (

@@ -79,9 +79,9 @@ def test_first_run_build_resumes_and_then_reuses(spark, small_dir, tmp_path):
     root = str(tmp_path / "build")
     build = pipeline.Bootstrap(spark, root)
     first = {r.artifact: r for r in build.run(small_dir).collect()}
-    assert all(r.built_now for r in first.values())
+    assert all(r.status == "built" and r.rows > 0 for r in first.values())
     again = {r.artifact: r for r in pipeline.Bootstrap(spark, root).run(small_dir).collect()}
-    assert not any(r.built_now for r in again.values())
+    assert all(r.status == "kept" for r in again.values())
     assert {a: r.path for a, r in again.items()} == {a: r.path for a, r in first.items()}
     recs = pipeline.read_recommendations(spark, again["recommendations"].path).toPandas()
     assert len(recs) > 0 and set(recs.action) <= {"Keep", "Reassign"}
@@ -98,8 +98,8 @@ def test_first_run_build_finishes_after_a_stop(spark, small_dir, tmp_path):
     stopped._record("processed_orders", path)
     spark.createDataFrame(pd.DataFrame({"x": [1]})).write.parquet(f"{root}/lead_time_model/attempt-unfinished")
     resumed = {r.artifact: r for r in pipeline.Bootstrap(spark, root).run(small_dir).collect()}
-    assert not resumed["processed_orders"].built_now and resumed["processed_orders"].path == path
-    assert all(resumed[a].built_now for a in ("lead_time_model", "route_clusters", "recommendations"))
+    assert resumed["processed_orders"].status == "kept" and resumed["processed_orders"].path == path
+    assert all(resumed[a].status == "built" for a in ("lead_time_model", "route_clusters", "recommendations"))
     assert not resumed["lead_time_model"].path.endswith("attempt-unfinished")
 
 
