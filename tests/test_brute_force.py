@@ -1,5 +1,8 @@
 """Queries without reference SQL, checked against brute-force computations in pandas."""
 
+import os
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -103,6 +106,30 @@ def test_first_run_build_finishes_after_a_stop(spark, small_dir, tmp_path):
     assert not resumed["lead_time_model"].path.endswith("attempt-unfinished")
 
 
+def test_refresh_rebuilds_only_what_has_other_inputs(spark, small_dir, tmp_path, monkeypatch):
+    data_dir = tmp_path / "tables"
+    data_dir.mkdir()
+    for name in pipeline.INPUTS:
+        shutil.copy(f"{small_dir}/{name}.parquet", data_dir)
+    written = []
+    # Writing is checked elsewhere; here only what gets written matters.
+    monkeypatch.setattr(pipeline.Bootstrap, "_write", lambda self, artifact, path, _: (written.append(artifact), spark.range(3).write.parquet(path)))
+    monkeypatch.setattr(pipeline.Bootstrap, "_count", lambda self, artifact, path: 3)
+    build = pipeline.Bootstrap(spark, str(tmp_path / "build"))
+
+    def refresh():
+        written.clear()
+        return {r.artifact: r.status for r in build.run(str(data_dir), refresh=True).collect()}
+
+    assert set(refresh().values()) == {"built"} and written == pipeline.ARTIFACTS
+    assert set(refresh().values()) == {"kept"} and written == []
+    shutil.rmtree(build.manifest()["route_clusters"]["path"])
+    assert refresh()["route_clusters"] == "built" and written == ["route_clusters"]
+    os.utime(data_dir / "products.parquet", (1, 1))
+    assert {r.status for r in build.run(str(data_dir)).collect()} == {"kept"}
+    assert set(refresh().values()) == {"rebuilt"} and written == pipeline.ARTIFACTS
+
+
 def test_figure_tables_are_written_and_indexed(spark, small_dir):
     index = {r.name: r for r in pipeline.figure_data(spark, small_dir).collect()}
     assert list(sorted(index, key=lambda n: index[n].figure)) == pipeline.FIGURES

@@ -4,11 +4,13 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiplens import schemas
 from shiplens.functions.geo import haversine_miles
 from shiplens.operators import network as net_ops
 from shiplens.operators import prepare, recommendation_reports, reports, routes, scenarios
+from shiplens.plans import jobs
 from shiplens.sources import csv_io
 from shiplens.sources.tables import DuplicateKeyError, network_from_frames
 from tests.builders import order_line, order_lines, processed_rows, small_network
@@ -346,3 +348,31 @@ def test_histogram_values_on_an_edge_open_their_bin(spark):
     counts = {r.bin: (r.lower, r.orders) for r in reports.lead_time_histogram(processed_rows(spark, rows)).collect()}
     assert {b: n for b, (_, n) in counts.items()} == {b: 2 if b == bins else 1 for b in range(1, bins + 1)}
     assert [counts[b][0] for b in range(1, bins + 1)] == edges
+
+
+def test_display_headings_are_found_in_any_order(spark, tmp_path):
+    # Made-up rows with spaces, quotes, commas, line breaks, accents and empty text.
+    rows = [(" Café, \"A\"\nline ", 1.1, "7", "x"), ("", None, "8", "y"), (None, 0.1 + 0.2, "9", "z")]
+    path = str(tmp_path / "display")
+    csv_io.write_csv(spark.createDataFrame(rows, "`Product Name` string, `Profit Margin %` double, `Row ID` string, Other string"), path)
+    schema = T.StructType().add("row_id", "long").add("product_name", "string").add("profit_margin_pct", "double")
+    loaded = csv_io.read_display_csv(spark, path, schema)
+    assert loaded.schema == schema
+    assert sorted(map(tuple, loaded.collect())) == [(int(r[2]), r[0], r[1]) for r in rows]
+    with pytest.raises(ValueError, match="lead_time_days"):
+        csv_io.read_display_csv(spark, path, schema.add("lead_time_days", "double"))
+
+
+def test_known_destinations_are_located_and_a_null_one_fails(spark):
+    network = small_network(spark)
+    lines = order_lines(spark, [order_line(1), order_line(2, state_province="Gamma")])
+    got = {r.row_id: (r.lat, r.lon) for r in net_ops.geocode_destinations(lines, network).collect()}
+    assert got == {1: (40.0, -100.0), 2: (None, None)}
+    with pytest.raises(Exception, match="unknown destination"):
+        net_ops.geocode_destinations(order_lines(spark, [order_line(3, state_province=None)]), network).collect()
+
+
+def test_an_empty_plan_changes_nothing(spark, odd_dir):
+    rows = jobs.reassignment_plan_impact(spark, odd_dir, plan={}).collect()
+    assert sum(r.orders for r in rows) == jobs.filter_orders(spark, odd_dir).count() + sum(r.orders for r in rows if r.region is None)
+    assert all((r.moved_orders, r.lead_time_before, r.distance_before, r.profit_before) == (0, r.lead_time_after, r.distance_after, r.profit_after) for r in rows)
