@@ -489,8 +489,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     orders, names = _training_inputs(spark, data_dir)
     frame = training.training_frame(orders)
-    fitted = training.fit(name, training.weighted_training_rows(frame), names)
-    return training.held_out_predictions(fitted, frame)
+    return training.held_out_predictions(training.fit_all([name], frame, names)[name], frame)
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
