@@ -1,7 +1,6 @@
 """Route clusters against plain k-means++ starts, and their labels from year to year."""
 
 import numpy as np
-import pytest
 
 from shiplens.operators import routes
 from shiplens.plans import jobs
