@@ -22,12 +22,18 @@ MIN_WORDS = 10
 #: Highest share of words, in percent, that may lie in repeated 5-word windows.
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
+#: Most symbols, in percent of the characters of words. Prose has next to none; link bars and garbled text have 5 or more.
+MAX_SYMBOL_PERCENT = 5
+#: Highest share of lines, in percent, that may repeat an earlier line. A short text with a heading at both ends has 33.
+MAX_DUP_LINE_PERCENT = 40
 #: A host goes when its estimated share of failing documents is above this.
 MAX_HOST_FAILURE = 0.5
 #: Host verdicts are broadcast up to this many hosts, and joined by shuffle beyond.
 BROADCAST_HOSTS = 100_000
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: Lines with words, which n_dup_lines is a part of.
+_LINES = "judged_lines"
 _VERDICTS = ["base_failed", "host_docs", "host_failure_rate", "kept"]
 
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -74,6 +80,7 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
         "n_symbols": total(_SYMBOL[data], offsets),
         "n_dup_lines": total(repeated_line & filled, lines.bounds),
         "n_repeat_words": total(np.cumsum(cover[:-1]) > 0, words.bounds),
+        _LINES: total(filled, lines.bounds),
     }
 
 
@@ -85,9 +92,9 @@ def _measured(batches: Iterable[pa.RecordBatch], keep: list[str]) -> Iterator[pa
 
 
 def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of each document and the MEASURES of its text, all zero for a null text."""
+    """The ``keep`` columns of each document and the MEASURES and lines of its text, all zero for a null text."""
     source = docs.select(*dict.fromkeys([*keep, "text"]))
-    schema = source.select(*keep).withColumns({name: F.lit(0).cast("long") for name in MEASURES}).schema
+    schema = source.select(*keep).withColumns({name: F.lit(0).cast("long") for name in [*MEASURES, _LINES]}).schema
     return source.mapInArrow(lambda batches: _measured(batches, keep), schema)
 
 
@@ -95,6 +102,12 @@ def base_failed() -> F.Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def text_failed() -> F.Column:
+    """Whether the text is junk by any rule: too short, repetitive, full of symbols, or made of repeated lines."""
+    symbols = 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars")
+    return base_failed() | symbols | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col(_LINES))
+
+
 def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     """Per host: documents, and the share that fails after shrinking to the rate of all hosts.
 
@@ -102,7 +115,7 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     documents, follows from how much more host rates differ than chance
     explains: hosts that are all alike get a heavy prior.
     """
-    hosts = measured.where(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(base_failed().cast("long")).alias("failed"))
+    hosts = measured.where(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(text_failed().cast("long")).alias("failed"))
     hosts = materialize(measured.sparkSession, hosts, "host_failures")
     rate = hosts.agg(F.sum("failed").alias("f"), F.sum("host_docs").alias("n"), F.count("*").alias("k"), F.sum(F.col("failed") * F.col("failed") / F.col("host_docs")).alias("ff")).first()
     if not rate["n"]:
@@ -121,6 +134,8 @@ def judge_documents(docs: DataFrame, host: str = "source", keep: list[str] | Non
     named like a result are replaced. A null text has no words and fails. A
     document without host is judged by its own text alone. Repeated rows each
     count and are each returned; an empty table gives an empty table.
+    ``base_failed`` covers length and repeated words only; ``kept`` and the
+    hosts' figures follow from all rules.
     """
     keep = [name for name in keep or docs.columns if name not in (*MEASURES, *_VERDICTS)]
     hosts = host_verdicts(text_measures(docs, [host]), host)
@@ -129,7 +144,7 @@ def judge_documents(docs: DataFrame, host: str = "source", keep: list[str] | Non
         hosts = F.broadcast(hosts)
     measured = text_measures(docs, list(dict.fromkeys([*keep, host])))
     joined = measured.join(hosts, measured[host] == hosts["judged_host_name"], "left")
-    kept = ~base_failed() & (F.coalesce("host_failure_rate", F.lit(0.0)) <= MAX_HOST_FAILURE)
+    kept = ~text_failed() & (F.coalesce("host_failure_rate", F.lit(0.0)) <= MAX_HOST_FAILURE)
     return joined.select(*[measured[name] for name in keep], *MEASURES, base_failed().alias("base_failed"), "host_docs", "host_failure_rate", kept.alias("kept"))
 
 

@@ -83,6 +83,23 @@ def test_quality_measures_and_host_verdicts(spark):
     assert quality_rules.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_symbols_and_repeated_lines_reject_texts_and_hosts(spark):
+    good = "every word of this line stands alone so nothing repeats here at all"
+    # Corrupted text, a link bar and a page of buttons, all made up for the test.
+    garbled = " ".join(f"word{i}$$$" for i in range(12))
+    links = " | ".join(f"link{i}" for i in range(12))
+    buttons = "\n".join(f"name{i} size{i} price{i}" if i % 3 == 0 else "more" for i in range(12))
+    texts = {garbled: False, links: False, buttons: False, f"{good} for $5": True, f"title\n{good}\ntitle": True}
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    rows += [(100 + i, good, "good.example") for i in range(40)]
+    rows += [(200 + i, garbled, "junk.example") for i in range(40)] + [(300, good, "junk.example")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [found[i].kept for i in range(len(texts))] == list(texts.values())
+    assert found[100].kept and not found[200].kept and not found[300].kept
+
+
 def test_fingerprints_follow_edits(spark):
     rng = np.random.default_rng(3)
     words = ["".join(rng.choice(list("etaoinshrdlu"), 6)) for _ in range(400)]
