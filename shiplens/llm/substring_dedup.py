@@ -27,14 +27,14 @@ from shiplens.llm.text_arrays import hash_words, mix, pieces, ragged_positions,
 from shiplens.plans.workspace import materialize
 
 WINDOW = 50
-#: Bytes of each window's hash that travel beside its 8-byte anchor.
-TAIL_BYTES = 5
+#: Bytes of each window's hash, which travels whole: windows are only compared by it.
+HASH_BYTES = 8
 #: Anchors with more rows than this, and more than a MAX_COMMON-th of all, are common.
 COMMON_ROWS = 1000
 #: Most common anchors there can be; they are sent to every task (8 bytes each).
 MAX_COMMON = 1_000_000
 
-_ROWS = "key long, doc_id long, first int, n int, tails binary"
+_ROWS = "key long, doc_id long, first int, n int, hashes binary"
 _SPANS = "doc_id long, first int, end int"
 
 
@@ -91,7 +91,7 @@ def common_anchors(texts: DataFrame, window: int) -> np.ndarray:
 
 
 def _window_rows(batches: Iterable[pa.RecordBatch], window: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Runs of windows to compare, and (without tails) runs known to repeat a smaller doc_id of the piece."""
+    """Runs of windows to compare, and (without hashes) runs known to repeat a smaller doc_id of the piece."""
     for piece in pieces(batches):
         doc, first, hashes, anchors = _hashed_windows(piece, window)
         if not len(doc):
@@ -103,28 +103,24 @@ def _window_rows(batches: Iterable[pa.RecordBatch], window: int, common: np.ndar
         keys = np.where(known, mix(doc.view(np.uint64)), anchors)
         starts = _run_starts(doc, first, keys, known)
         n = np.diff(np.r_[starts, len(doc)])
-        ends = np.r_[0, np.cumsum(np.where(known[starts], 0, n * TAIL_BYTES))].astype(np.int32)
-        tails = np.ascontiguousarray(hashes[~known].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TAIL_BYTES])
-        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(tails)])
+        ends = np.r_[0, np.cumsum(np.where(known[starts], 0, n * HASH_BYTES))].astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(hashes[~known])])
         columns = [pa.array(keys[starts].view(np.int64)), pa.array(doc[starts]), pa.array(first[starts].astype(np.int32)), pa.array(n.astype(np.int32)), packed]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "first", "n", "tails"])
+        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "first", "n", "hashes"])
 
 
 def _repeated_spans(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for group in whole_keys(batches):
         keys, doc, first, n = (group.column(c).to_numpy() for c in ("key", "doc_id", "first", "n"))
-        tails = group.column("tails").combine_chunks()
-        known = np.asarray(pa.compute.binary_length(tails)) == 0
+        hashes = group.column("hashes").combine_chunks()
+        known = np.asarray(pa.compute.binary_length(hashes)) == 0
         same = np.r_[False, keys[1:] == keys[:-1]]
         shared = ~known & (same | np.r_[same[1:], False])
         spans = [(doc[known], first[known], first[known] + n[known] - 1 + window)]
         if shared.any():
-            tails = tails.filter(pa.array(shared))
-            packed = np.frombuffer(b"".join(tails.to_pylist()), np.uint8).reshape(-1, TAIL_BYTES)
-            wide = np.zeros((len(packed), 8), np.uint8)
-            wide[:, :TAIL_BYTES] = packed
+            packed = np.frombuffer(b"".join(hashes.filter(pa.array(shared)).to_pylist()), np.uint64)
             counts = n[shared]
-            codes = mix(np.repeat(keys[shared].view(np.uint64), counts) ^ mix(wide.view("<u8").ravel()))
+            codes = mix(np.repeat(keys[shared].view(np.uint64), counts) ^ mix(packed))
             docs, firsts = np.repeat(doc[shared], counts), np.repeat(first[shared], counts) + ragged_positions(counts)
             gone = _least_doc(codes, docs) < docs
             docs, firsts = docs[gone], firsts[gone]

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -87,6 +88,20 @@ def test_repeated_passages_equal_brute_force(spark, corpus, monkeypatch, common)
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_windows_match_only_if_their_whole_hashes_do(monkeypatch):
+    hashes = {1: 7, 2: 7 + (1 << 40), 3: 7 + (1 << 63), 4: 7}
+
+    def one_window(piece, window):
+        doc = piece.column("doc_id").to_numpy()
+        return doc, np.zeros(1, np.int64), np.array([hashes[doc[0]]], np.uint64), np.array([5], np.uint64)
+
+    monkeypatch.setattr(substring_dedup, "_hashed_windows", one_window)
+    texts = [pa.RecordBatch.from_pydict({"doc_id": [doc_id], "text": ["any"]}) for doc_id in hashes]
+    rows = list(substring_dedup._window_rows(texts, 50, np.zeros(0, np.uint64)))
+    spans = pa.Table.from_batches(substring_dedup._repeated_spans(rows, 50)).to_pylist()
+    assert spans == [{"doc_id": 4, "first": 0, "end": 50}]
+
+
 def test_shards_are_gapless_and_balanced(spark):
     draw = random.Random(4)
     rows = [(i, "y " * draw.randint(1, 200)) for i in range(3000)] + [(5000 + i, "copied text") for i in range(300)] + [(9000, None), (9001, "")]
