@@ -5,6 +5,11 @@ hashed), followed by a linear softmax over languages. The model is trained
 here, by stochastic gradient descent on a bounded sample of labelled
 documents. Part of the sample calibrates the scores and the score below which
 a prediction is rejected.
+
+The classifier only weighs the languages it knows against each other, so it can
+be sure of a text in none of them. A text must therefore also be familiar: its
+subwords must be about as usual in the predicted language as those of the
+calibration texts. Short texts vary more by chance and get more leeway.
 """
 
 from __future__ import annotations
@@ -29,8 +34,16 @@ SAMPLE_PER_LANGUAGE = 500
 EPOCHS, BATCH, LEARNING_RATE, MOMENTUM = 30, 32, 2.0, 0.9
 #: Every fifth sampled document calibrates instead of training.
 CALIBRATE_EVERY = 5
-#: Predictions at least this sure are never rejected.
+#: Predictions at least this sure are never rejected for their score.
 SURE = 0.5
+#: Share of correct calibration texts that may lie below a limit, so that no single odd text sets it.
+LOW_QUANTILE = 0.01
+#: The limit of familiarity lies below the low quantile by this part of the quantile's distance from the median.
+MARGIN = 0.5
+#: Leeway for chance, in standard errors of a text's familiarity.
+CHANCE_ERRORS = 2.0
+#: Part of a language's subwords that is taken to be spread evenly, for those never seen.
+UNSEEN_SHARE = 0.02
 UNDETERMINED = "und"
 #: Texts whose subwords are counted at once.
 _TEXTS = 256
@@ -57,24 +70,41 @@ def subword_shares(column: pa.Array) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights`` holds each subword's pull towards each language: its embedding times the output layer."""
+    """What tells languages apart, and what each is like.
+
+    ``weights`` holds each subword's pull towards each language: its embedding
+    times the output layer. ``usual`` holds how much more usual each subword is
+    in each language than by chance, in powers of 2. ``leeway``, divided by the
+    root of a text's length in bytes, is what chance may take off its familiarity.
+    """
 
     languages: list[str]
     weights: np.ndarray
-    least_score: float
+    usual: np.ndarray
+    leeway: float
+    least_score: float = 0.0
+    least_familiar: float = -np.inf
 
     def predict(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language and its probability, per text."""
         chances = _softmax(shares @ self.weights)
         return chances.argmax(axis=1), chances.max(axis=1)
 
+    def familiarity(self, shares: np.ndarray, best: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How usual the subwords of each text of ``sizes`` bytes are in its language ``best``, leeway included."""
+        usual = (shares @ self.usual)[np.arange(len(best)), best]
+        return usual + self.leeway / np.sqrt(np.maximum(sizes, 1))
+
+    def accepts(self, shares: np.ndarray, best: np.ndarray, score: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return (score >= self.least_score) & (self.familiarity(shares, best, sizes) >= self.least_familiar)
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     powers = np.exp(logits - logits.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str]) -> LanguageModel:
+def fit(shares: np.ndarray, labels: np.ndarray, sizes: np.ndarray, languages: list[str]) -> LanguageModel:
     rng = np.random.default_rng(11)
     held = np.arange(len(labels)) % CALIBRATE_EVERY == 0
     train = np.flatnonzero(~held) if (~held).any() else np.arange(len(labels))
@@ -102,10 +132,17 @@ def fit(shares: np.ndarray, labels: np.ndarray, languages: list[str]) -> Languag
     scales = np.geomspace(0.05, 20, 60)
     losses = [-np.log(_softmax(logits * s)[np.arange(len(truth)), truth] + 1e-9).mean() for s in scales]
     weights = (weights * scales[int(np.argmin(losses))]).astype(np.float32)
-    chances = _softmax(shares[calibration] @ weights)
-    right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
-    # Calibration must not cost any document that is predicted correctly.
-    return LanguageModel(languages, weights, min(float(right.min(initial=SURE)), SURE))
+    typical = np.stack([shares[train][labels[train] == i].sum(axis=0) / max(1, np.count_nonzero(labels[train] == i)) for i in range(len(languages))], axis=1)
+    usual = np.log2((1 - UNSEEN_SHARE) * typical * SUBWORD_BUCKETS + UNSEEN_SHARE).astype(np.float32)
+    spread = np.sqrt(np.maximum(0, (typical * usual**2).sum(axis=0) - (typical * usual).sum(axis=0) ** 2))
+    model = LanguageModel(languages, weights, usual, CHANCE_ERRORS * float(spread.mean()))
+    best, score = model.predict(shares[calibration])
+    right = best == truth
+    if right.any():
+        low, middle = np.quantile(model.familiarity(shares[calibration], best, sizes[calibration])[right], [LOW_QUANTILE, 0.5])
+        model.least_familiar = float(low - MARGIN * (middle - low))
+        model.least_score = min(float(np.quantile(score[right], LOW_QUANTILE)), SURE)
+    return model
 
 
 def _sampled_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +150,8 @@ def _sampled_shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for at in range(0, piece.num_rows, _TEXTS):
             part = piece.slice(at, _TEXTS)
             shares = [row.tobytes() for row in subword_shares(part.column("text")).astype(np.float16)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(shares, pa.binary())], ["doc_id", "lang", "shares"])
+            sizes = pa.compute.binary_length(part.column("text")).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), sizes, pa.array(shares, pa.binary())], ["doc_id", "lang", "size", "shares"])
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel | None:
@@ -128,12 +166,12 @@ def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))])
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
     sample = labelled.where(draw < F.element_at(shares, F.col("lang")))
-    rows = sample.mapInArrow(_sampled_shares, "doc_id long, lang string, shares binary").toPandas().sort_values(["doc_id", "lang"])
+    rows = sample.mapInArrow(_sampled_shares, "doc_id long, lang string, size long, shares binary").toPandas().sort_values(["doc_id", "lang"])
     if not len(rows):
         return None
     languages = sorted(rows["lang"].unique())
     matrix = np.frombuffer(b"".join(rows["shares"]), np.float16).reshape(len(rows), -1).astype(np.float32)
-    return fit(matrix, pd.Categorical(rows["lang"], languages).codes.astype(np.int64), languages)
+    return fit(matrix, pd.Categorical(rows["lang"], languages).codes.astype(np.int64), rows["size"].to_numpy(), languages)
 
 
 def _identified(batches: Iterable[pa.RecordBatch], model: LanguageModel | None, keep: list[str]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +180,13 @@ def _identified(batches: Iterable[pa.RecordBatch], model: LanguageModel | None,
         for at in range(0, piece.num_rows, _TEXTS):
             part = piece.slice(at, _TEXTS)
             known = np.array([model is not None and bool(letter(text or "")) for text in part.column("text").to_pylist()])
-            best, score = model.predict(subword_shares(part.column("text"))) if model else (np.zeros(len(known), int), np.zeros(len(known)))
+            best, score, accepted = np.zeros(len(known), int), np.zeros(len(known)), known
+            if model:
+                shares, (_, offsets) = subword_shares(part.column("text")), utf8(part.column("text"))
+                best, score = model.predict(shares)
+                accepted = known & model.accepts(shares, best, score, np.diff(offsets))
             names = [model.languages[i] if k else UNDETERMINED for i, k in zip(best, known)]
             score = np.where(known, score, 0.0).astype(np.float64)
-            accepted = known & (score >= (model.least_score if model else 0.0))
             out = {name: part.column(name) for name in keep} | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score), "accepted": pa.array(accepted)}
             yield pa.RecordBatch.from_arrays(list(out.values()), list(out))
 
@@ -154,7 +195,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[
     """Add ``lang_pred``, ``score`` (0 to 1) and ``accepted`` to the ``keep`` columns (default: all).
 
     Only the text decides. A null text, or one without a letter, is ``und`` with
-    score 0 and not accepted; so is every text when there is no model. Every row
+    score 0 and not accepted; so is every text when there is no model. A text
+    that is unlike its predicted language is not accepted either. Every row
     is returned; input columns named like a result are replaced.
     """
     keep = [name for name in keep or docs.columns if name not in ("lang_pred", "score", "accepted")]

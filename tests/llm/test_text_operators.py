@@ -124,6 +124,17 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_texts_in_an_unlabelled_language_are_not_accepted(spark):
+    rng = np.random.default_rng(6)
+    parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "tz"], "cc": ["é", "eau", "oi", "que"], None: ["wy", "dd", "schlo", "gwr"]}
+    rows = [(i, " ".join("".join(rng.choice(parts[lang], 3)) for _ in range(30)), lang) for i, lang in enumerate(["aa", "bb", "cc", None] * 60)]
+    # Two labelled texts say next to nothing about their language.
+    docs = spark.createDataFrame([*rows, *[(900 + i, "x", "aa") for i in range(2)]], "doc_id long, text string, lang string")
+    model = language_id.train_language_model(docs.where("doc_id < 160 or doc_id > 899"))
+    found = {r.doc_id: r.accepted for r in language_id.identify_languages(docs, model).collect()}
+    assert all(found[i] == (lang is not None) for i, _, lang in rows if i >= 160)
+
+
 def test_bucket_widths_waste_the_least():
     lengths, counts = np.array([1, 4, 5, 9, 10, 30]), np.array([5, 1, 7, 2, 2, 1])
 
