@@ -13,13 +13,16 @@ order lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiplens import schemas
 from shiplens.config import DEFAULT, Settings
 from shiplens.functions.geo import haversine_miles, haversine_sql
 from shiplens.functions.noise import standard_normal, unit_uniform_sql
+from shiplens.functions.times import as_utc
 from shiplens.operators.versions import current_versions
 from shiplens.sources.tables import Network
 
@@ -46,14 +49,18 @@ def margin_pct_expr(adjusted: Column, sales: Column) -> Column:
 
 
 def annotate_orders(order_lines: DataFrame, network: Network, settings: Settings = DEFAULT) -> DataFrame:
-    """Current versions with validity, unmatched keys and all derived columns.
+    """Current versions with validity, unmatched keys and all derived columns; see :func:`annotate_lines`."""
+    return annotate_lines(current_versions(order_lines), network, settings)
+
+
+def annotate_lines(lines: DataFrame, network: Network, settings: Settings = DEFAULT, also: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines with validity, unmatched keys, all derived columns and the columns ``also``.
 
     Adds ``status`` ('valid' or 'quarantined') and ``unmatched_keys`` (the
     comma-separated names of the keys that match no network row, null when
     valid). Matching is exact: case, spaces and accents matter, and a null
     key never matches.
     """
-    current = current_versions(order_lines)
     dest = network.dim("destinations").select(
         "state_province",
         F.col("lat").alias("_dest_lat"),
@@ -72,7 +79,7 @@ def annotate_orders(order_lines: DataFrame, network: Network, settings: Settings
         F.col("lon").alias("_fac_lon"),
     )
     joined = (
-        current.join(dest, "state_province", "left")
+        lines.join(dest, "state_province", "left")
         .join(products, "product_name", "left")
         .join(modes, "ship_mode", "left")
         .join(factories, "current_factory", "left")
@@ -103,7 +110,7 @@ def annotate_orders(order_lines: DataFrame, network: Network, settings: Settings
         .withColumn("unmatched_keys", F.when(F.size("_unmatched") > 0, F.array_join("_unmatched", ",")))
     )
     raw_columns = [f.name for f in schemas.ORDER_LINES.fields]
-    return enriched.select(*raw_columns, *schemas.DERIVED_COLUMNS, "status", "unmatched_keys")
+    return enriched.select(*raw_columns, *schemas.DERIVED_COLUMNS, "status", "unmatched_keys", *also)
 
 
 def processed_from_annotated(annotated: DataFrame) -> DataFrame:
@@ -120,6 +127,26 @@ def prepare_orders(order_lines: DataFrame, network: Network, settings: Settings
     return processed_from_annotated(annotate_orders(order_lines, network, settings))
 
 
+def order_history(order_lines: DataFrame, network: Network, as_of: str | dt.datetime | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Every valid version of every order line, with the time from and until which it was the latest.
+
+    ``known_until`` is null for the latest version. An invalid version has no
+    row, but ends the one before it. With ``as_of`` (UTC unless it says
+    otherwise), only what was known at that moment is returned. The network
+    tables have no history: their present rows apply throughout. Copies of a
+    version lie next to each other in load order, so the last one of them is
+    followed by the next version.
+    """
+    loads = Window.partitionBy("row_id").orderBy("ingested_at")
+    versions = order_lines.withColumns({"known_from": F.col("ingested_at"), "known_until": F.lead("ingested_at").over(loads)})
+    known = F.col("known_until").isNull() | (F.col("known_until") > F.col("known_from"))
+    if as_of is not None:
+        moment = F.lit(as_utc(as_of))
+        known = known & (F.col("known_from") <= moment) & (F.col("known_until").isNull() | (F.col("known_until") > moment))
+    annotated = annotate_lines(versions.where(known), network, settings, also=("known_from", "known_until"))
+    return annotated.where(F.col("status") == VALID).select(*schemas.PROCESSED_COLUMNS, "known_from", "known_until")
+
+
 def with_distance(processed: DataFrame) -> DataFrame:
     return processed.select("row_id", "current_factory", "state_province", "distance_miles")
 

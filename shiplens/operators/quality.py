@@ -69,11 +69,10 @@ AUDIT_CHECKS = [
 def order_quality_audit(order_lines: DataFrame, network: Network) -> DataFrame:
     """Count each kind of defect; every check appears, with 0 when clean.
 
-    Rows equal in row_id and ingested_at are identical copies. One aggregate
-    per row_id keeps its number of rows, its few distinct load times and the
-    check flags of the latest load. It is partial, so even a line repeated
-    millions of times is collapsed inside each task before the only shuffle of
-    order lines. Everything ends in one global aggregate.
+    Rows equal in row_id and ingested_at are identical copies. They are counted
+    first, and the loads of each row_id after them, so no task ever holds the
+    loads of a line together: counts, the latest load time and its checks (a
+    bit each) take the same space however often a line was loaded.
     """
     flagged = with_match_flags(
         order_lines.select(
@@ -104,14 +103,13 @@ def order_quality_audit(order_lines: DataFrame, network: Network) -> DataFrame:
         "zero_sales": F.coalesce(F.col("sales") == 0, F.lit(False)),
         "ship_before_order": F.coalesce(F.col("ship_date") < F.col("order_date"), F.lit(False)),
     }
-    latest = F.max(F.struct("ingested_at", *[cond.alias(name) for name, cond in line_checks.items()]))
-    lines = flagged.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.size(F.collect_set("ingested_at")).alias("_loads"), latest.alias("_latest")
-    )
+    bits = sum((F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(line_checks.values())), F.lit(0))
+    loads = flagged.groupBy("row_id", "ingested_at").agg(F.count(F.lit(1)).alias("_rows"), F.max(bits).alias("_checks"))
+    lines = loads.groupBy("row_id").agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_loads"), F.max_by("_checks", "ingested_at").alias("_latest"))
     stats = lines.agg(
         F.coalesce(F.sum(F.col("_rows") - F.col("_loads")), F.lit(0)).alias("repeated_row"),
         F.coalesce(F.sum(F.col("_loads") - 1), F.lit(0)).alias("superseded_version"),
-        *[F.count(F.when(F.col("_latest").getField(name), 1)).alias(name) for name in line_checks],
+        *[F.count_if(F.col("_latest").bitwiseAND(1 << i) != 0).alias(name) for i, name in enumerate(line_checks)],
     )
     pairs = ", ".join(f"'{c}', cast({c} as bigint)" for c in AUDIT_CHECKS)
     return stats.selectExpr(f"stack({len(AUDIT_CHECKS)}, {pairs}) as (check, rows)")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiplens import schemas
 from shiplens.config import DEFAULT
+from shiplens.functions.times import as_utc
 from shiplens.models import features as feat
 from shiplens.models import training
 from shiplens.operators import deliveries as delivery_ops
@@ -110,6 +111,12 @@ def prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.read_processed(spark, path)
 
 
+def orders_as_of(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Processed orders as they were known at a past moment (ISO time), or in every version."""
+    network = _network(spark, data_dir)
+    return prep.order_history(read_order_lines(spark, data_dir), network, as_of)
+
+
 def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current order lines that match no network key, with the names of the unmatched keys."""
     network = _network(spark, data_dir)
@@ -138,6 +145,18 @@ def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_ops.usable_reports(judged)
 
 
+def delivery_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of order lines still waiting after each day, per carrier."""
+    deliveries = spark.read.parquet(f"{data_dir}/deliveries.parquet")
+    return delivery_ops.delivery_survival(delivery_ops.judge_reports(deliveries, _processed(spark, data_dir)[0]))
+
+
+def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against expected delivery days per carrier and month."""
+    totals = delivery_ops.carrier_month_totals(_delivered(spark, data_dir)[0])
+    return delivery_ops.carrier_performance(materialize(spark, totals, "carrier_month_totals"))
+
+
 def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Network]:
     processed, network = _processed(spark, data_dir)
     deliveries = spark.read.parquet(f"{data_dir}/deliveries.parquet")
@@ -357,14 +376,14 @@ def recommendations(spark: SparkSession, data_dir: str, priority: float = DEFAUL
     return scenarios.recommendations(compare_factories(spark, data_dir), priority)
 
 
-def top_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best non-current factories per product."""
-    return scenarios.top_alternatives(rank_factories(spark, data_dir))
+def top_alternatives(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority, top_n: int = 3) -> DataFrame:
+    """The ``top_n`` best non-current factories per product."""
+    return scenarios.top_alternatives(rank_factories(spark, data_dir, priority), top_n)
 
 
-def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def before_after(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Current and recommended factory per product, side by side."""
-    return scenarios.before_after(rank_factories(spark, data_dir))
+    return scenarios.before_after(rank_factories(spark, data_dir, priority))
 
 
 def factories_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,17 +410,17 @@ def comparison_view(spark: SparkSession, data_dir: str, product: str | None = No
     return scenarios.comparison_view(comparison, product if product is not None else "")
 
 
-def recommend_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_products(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Recommendations at balanced priority, written as a headed CSV."""
-    recs = materialize(spark, recommendations(spark, data_dir), "recommendations")
+    recs = materialize(spark, recommendations(spark, data_dir, priority), "recommendations")
     csv_io.write_csv(recs.coalesce(1), f"{new_run_dir(spark, 'recommendations')}/recommendations_csv")
     return recs
 
 
-def export_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_recommendations_csv(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Write the recommendations as CSV and return the rows read back from it."""
     path = f"{new_run_dir(spark, 'recommendations_export')}/recommendations_csv"
-    csv_io.write_csv(recommendations(spark, data_dir), path)
+    csv_io.write_csv(recommendations(spark, data_dir, priority), path)
     return csv_io.read_csv(spark, path, schema=schemas.RECOMMENDATIONS)
 
 
@@ -422,37 +441,37 @@ def reassignment_plan_impact(spark: SparkSession, data_dir: str, plan: dict[str,
     return scenarios.plan_impact(profile, moves, network)
 
 
-def recommendation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the balanced recommendations."""
-    return rec_reports.recommendation_kpis(recommendations(spark, data_dir))
+def recommendation_kpis(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
+    """Headline figures of the recommendations."""
+    return rec_reports.recommendation_kpis(recommendations(spark, data_dir, priority))
 
 
-def reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reassignments(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Products to move, largest lead-time improvement first."""
-    return rec_reports.reassignments(recommendations(spark, data_dir))
+    return rec_reports.reassignments(recommendations(spark, data_dir, priority))
 
 
-def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_alerts(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Recommendations that carry a profit risk."""
-    return rec_reports.risk_alerts(recommendations(spark, data_dir))
+    return rec_reports.risk_alerts(recommendations(spark, data_dir, priority))
 
 
-def profit_impact_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_impact_ranking(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """All recommendations by profit change, worst first."""
-    return rec_reports.profit_impact_ranking(recommendations(spark, data_dir))
+    return rec_reports.profit_impact_ranking(recommendations(spark, data_dir, priority))
 
 
-def confidence_vs_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_vs_volume(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Each recommendation's confidence beside the product's order volume."""
     comparison, profile = _scenario(spark, data_dir)
-    recs = scenarios.recommendations(comparison, DEFAULT.priority)
+    recs = scenarios.recommendations(comparison, priority)
     return rec_reports.confidence_vs_volume(recs, scenarios.profile_volume(profile))
 
 
-def factory_load_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders each factory makes now and would make under the balanced recommendations."""
+def factory_load_shift(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
+    """Orders each factory makes now and would make under the recommendations."""
     comparison, profile = _scenario(spark, data_dir)
-    recs = scenarios.recommendations(comparison, DEFAULT.priority)
+    recs = scenarios.recommendations(comparison, priority)
     return rec_reports.factory_load_shift(recs, scenarios.profile_volume(profile))
 
 
@@ -572,27 +591,29 @@ def top_feature_importances(spark: SparkSession, data_dir: str, k: int = 12, mod
     return training.top_importances(spark.createDataFrame(pairs, "feature string, importance double"), k)
 
 
-def recommend_with_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def recommend_with_trained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, priority: float = DEFAULT.priority) -> DataFrame:
     """Recommendations whose lead times come from a saved model; trains one when none is given."""
     fitted = model_store.load_model(spark, _saved_model(spark, data_dir, model_dir))
     processed, network = _processed(spark, data_dir)
     profile = materialize(spark, scenarios.order_profile(processed), "order_profile")
     comparison = scenarios.compare_factories(processed, network, training.model_predictor(fitted), profile=profile)
-    return scenarios.recommendations(comparison, DEFAULT.priority)
+    return scenarios.recommendations(comparison, priority)
 
 
 # ----------------------------------------------------------- incremental
 
 
-def upsert_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the order lines into a processed-order table quarter by quarter of load time.
+def upsert_processed_orders(spark: SparkSession, data_dir: str, cutoffs: list[str] | None = None, state_dir: str | None = None) -> DataFrame:
+    """Merge the order lines into a processed-order table, one load cut-off after the other.
 
-    The state folder is new for each call; rerunning :func:`upsert.upsert_by_cutoffs`
-    on the same folder resumes after the last merged cut-off.
+    ``cutoffs`` are times in ISO format (UTC unless they say otherwise); by
+    default, the ends of calendar quarters up to the latest load. Given the
+    ``state_dir`` of an earlier run, the job resumes after its last cut-off;
+    without one it starts a new table.
     """
     lines = read_order_lines(spark, data_dir)
-    state = OrderState(spark, new_run_dir(spark, "processed_orders_state"), _network(spark, data_dir))
-    upsert.upsert_by_cutoffs(state, lines, upsert.calendar_cutoffs(lines))
+    state = OrderState(spark, state_dir or new_run_dir(spark, "processed_orders_state"), _network(spark, data_dir))
+    upsert.upsert_by_cutoffs(state, lines, upsert.calendar_cutoffs(lines) if cutoffs is None else [as_utc(c) for c in cutoffs])
     return state.processed()
 
 

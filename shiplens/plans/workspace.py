@@ -49,6 +49,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose path matches a pattern with ``*``; none if there is nothing."""
+    wanted = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = wanted.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(wanted)
+    return [str(status.getPath()) for status in found or []]
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"

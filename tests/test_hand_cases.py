@@ -376,3 +376,20 @@ def test_an_empty_plan_changes_nothing(spark, odd_dir):
     rows = jobs.reassignment_plan_impact(spark, odd_dir, plan={}).collect()
     assert sum(r.orders for r in rows) == jobs.filter_orders(spark, odd_dir).count() + sum(r.orders for r in rows if r.region is None)
     assert all((r.moved_orders, r.lead_time_before, r.distance_before, r.profit_before) == (0, r.lead_time_after, r.distance_after, r.profit_after) for r in rows)
+
+
+def test_csv_without_broken_fields_is_read_in_parts(spark, tmp_path):
+    # Made-up names; the second file has a line break inside a field.
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    plain.write_text('name,n\n' + 'a ""quoted"" name,1\n'.replace('a ""quoted"" name', '"a ""quoted"" name"') * 2000)
+    broken.write_text('name,n\n"two\nlines",1\nplain,2\n')
+    assert not csv_io.has_broken_fields(spark, str(plain)) and csv_io.has_broken_fields(spark, str(broken))
+    assert sorted(r.name for r in csv_io.read_csv(spark, str(broken)).collect()) == ["plain", "two\nlines"]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = csv_io.read_csv(spark, str(plain), schema="name string, n long")
+        assert rows.rdd.getNumPartitions() > 1 and rows.count() == 2000 and rows.distinct().collect() == [('a "quoted" name', 1)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -70,6 +70,13 @@ def test_scenario_jobs_scan_order_lines_once(spark, small_dir, monkeypatch):
         assert sum(len(re.findall(r"Arguments: hashpartitioning\(row_id", plan)) for plan in plans) == 1
 
 
-def test_quality_audit_shuffles_order_lines_once(spark, small_dir):
+def test_quality_audit_counts_loads_without_gathering_them(spark, small_dir):
     plan = _formatted(jobs.order_quality_audit(spark, small_dir))
-    assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
+    assert "collect_set" not in plan and "collect_list" not in plan and "SortAggregate" not in plan
+    exchanges = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
+    assert [len(re.findall(r"#\d+", keys)) for keys in exchanges] == [2, 1]
+
+
+def test_sample_is_merged_by_several_tasks_before_the_last(spark, small_dir):
+    plan = _formatted(jobs.sample_orders(spark, small_dir))
+    assert re.search(r"hashpartitioning\(_merge", plan) and plan.count("WindowGroupLimit") >= 2
