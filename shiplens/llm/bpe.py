@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiplens.llm.columns import without
 from shiplens.llm.text_arrays import pieces, ragged_positions
 from shiplens.llm.vocabularies import default_vocabulary
 
@@ -193,9 +194,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
     ``vocabulary`` is the path of a tokenizer definition on the driver. Special
     tokens written out in a text become their ids; none are added. A null or
     blank text has no ids. Every row is returned; a column named ``ids`` is replaced.
-    Letters are those of the installed Unicode tables.
+    An empty table gives an empty table. Letters are those of the installed
+    Unicode tables.
     """
     bpe = WordBpe.from_file(vocabulary)
+    docs = docs.select(*[docs[name] for name in without(docs.columns, ids)])
     schema = docs.withColumn(ids, F.lit(b"")).schema
     return docs.mapInArrow(lambda batches: _encoded(batches, bpe, text, ids), schema)
 
@@ -203,6 +206,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str
 def decode_ids(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text of packed token ids: the vocabulary's tokens joined by a space (null: empty)."""
     tokens = WordBpe.from_file(vocabulary).tokens
+    encoded = encoded.select(*[encoded[name] for name in without(encoded.columns, text)])
     schema = encoded.withColumn(text, F.lit("")).schema
     return encoded.mapInArrow(lambda batches: _decoded(batches, tokens, ids, text), schema)
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiplens.llm.columns import without
 from shiplens.llm.text_arrays import pieces, utf8
 
 BUCKETS = 512
@@ -41,6 +42,15 @@ def digests(column: pa.Array) -> list[str]:
         text = np.repeat(np.arange(len(column)), sizes)
         inside = text[:-THIRD] == text[THIRD:]
         counts = np.bincount((text[:-THIRD] * BUCKETS + triplets)[inside], minlength=len(counts))
+    short = np.repeat((sizes <= THIRD) & (sizes > 0), sizes)
+    if short.any():
+        # Too short for a triplet: neighbouring bytes count instead, with zeros after the last.
+        ends = np.repeat(offsets[1:], sizes)[short]
+        at, codes = np.flatnonzero(short), np.zeros(np.count_nonzero(short), dtype=np.uint32)
+        for step in range(3):
+            codes = codes << np.uint32(8) | np.where(at + step < ends, data[np.minimum(at + step, len(data) - 1)], 0).astype(np.uint32)
+        triplets = codes * _TRIPLET_FACTOR >> np.uint32(32 - BUCKETS.bit_length() + 1)
+        counts = counts + np.bincount(np.repeat(np.arange(len(column)), sizes)[short] * BUCKETS + triplets, minlength=len(counts))
     counts = counts.reshape(-1, BUCKETS)
     quartiles = np.sort(counts, axis=1)[:, [BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
     codes = (counts[:, :, None] > quartiles[:, None, :]).sum(axis=2).astype(np.uint8)
@@ -61,8 +71,10 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add the fingerprint of each text column under the name that ``columns`` gives it.
 
     Every row is returned; columns of the new names are replaced. A null text
-    counts as empty. Equal texts have equal fingerprints.
+    counts as empty. Equal texts have equal fingerprints. An empty table gives an
+    empty table.
     """
+    docs = docs.select(*[docs[name] for name in without(docs.columns, *columns.values())])
     schema = docs.withColumns({name: F.lit("") for name in columns.values()}).schema
     return docs.mapInArrow(lambda batches: _with_digests(batches, columns), schema)
 

@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiplens.llm.columns import without
 from shiplens.llm.text_arrays import LOWER, pieces, utf8
 
 SUBWORD_BUCKETS = 8192
@@ -199,7 +200,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: list[
     that is unlike its predicted language is not accepted either. Every row
     is returned; input columns named like a result are replaced.
     """
-    keep = [name for name in keep or docs.columns if name not in ("lang_pred", "score", "accepted")]
+    keep = without(keep or docs.columns, "lang_pred", "score", "accepted")
     source = docs.select(*dict.fromkeys([*keep, "text"]))
     schema = source.select(*keep).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "accepted": F.lit(True)}).schema
     return source.mapInArrow(lambda batches: _identified(batches, model, keep), schema)

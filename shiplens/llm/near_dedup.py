@@ -7,9 +7,12 @@ could be linked are gathered into candidate groups, and links are decided
 there on the full shingle sets.
 
 Documents with equal sets count as one from the start, so thousands of copies
-cost one comparison. Groups are compared in blocks, and each comparison hands
-on no more links than it takes to connect what it found; what a group of any
-size sends is in proportion to its members.
+cost one comparison. A group too large for one task is dealt into blocks, twice
+and each time anew, which connects most of what is alike. Only members outside
+the largest connected part are then compared with the whole group, so a group of
+near copies sends rows in proportion to its members. No pair is left out that
+could connect two parts. Only a large group without likeness inside, which the
+candidate search seldom lets through, costs more.
 """
 
 from __future__ import annotations
@@ -107,19 +110,57 @@ def _signatures(batches: Iterable[pa.RecordBatch], size: int, bands: int) -> Ite
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
 
-def _in_blocks(members: DataFrame, group: str, size: str, block: int) -> DataFrame:
-    """Deal each group's members over cells so that any two meet in one, and no cell exceeds two blocks."""
-    blocks = F.ceil(F.col(size) / block).cast("int")
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    cell = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.withColumn("key", cell).drop("own", "other", size)
+def _dealt(members: DataFrame, sizes: DataFrame, group: str, block: int) -> DataFrame:
+    """Cells (key, id, component, asks) of bounded size: whole groups, and for larger ones two deals of their members."""
+    blocks = F.ceil(F.col("size") / block).cast("int")
+    deals = F.explode(F.when(blocks > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    dealt = members.join(sizes, group).withColumn("deal", deals)
+    key = F.xxhash64(group, "deal", F.pmod(F.xxhash64("id", "deal"), blocks))
+    return dealt.select(key.alias("key"), "id", F.col("id").alias("component"), F.lit(True).alias("asks"))
 
 
-def _connect(m: int, linked_to: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect what ``linked_to`` (members linked with a member) connects, one fewer than members at most."""
-    label = np.arange(m)
+def _unconnected(members: DataFrame, group: str, block: int, links: DataFrame) -> DataFrame:
+    """Cells in which the members outside a group's largest connected part meet all others.
+
+    ``members`` are those of large groups: id, group and weight.
+    """
+    within = links.join(members.select(F.col("id").alias("a")).distinct(), "a", "left_semi")
+    parts = connected_components(within)
+    placed = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = materialize(members.sparkSession, placed, "large_groups")
+    sizes = placed.groupBy(group, "component").agg(F.sum("weight").alias("weight"))
+    whole = sizes.groupBy(group).agg(F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("whole"))
+    left = F.col("whole") - F.col("largest.weight")
+    whole = whole.where(left > 0).select(group, F.col("largest.component").alias("main"), F.ceil(left / block).cast("int").alias("asking"), F.ceil(F.col("whole") / block).cast("int").alias("asked"))
+    split = placed.join(whole, group)
+
+    def cells(rows: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("asking", "asked") if asks else ("asked", "asking")
+        met = rows.withColumn("own", F.pmod(F.xxhash64("id", F.lit(own)), F.col(own)).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        pair = ("own", "other") if asks else ("other", "own")
+        return met.select(F.xxhash64(group, *pair).alias("key"), "id", "component", F.lit(asks).alias("asks"))
+
+    return cells(split.where("component <> main"), True).unionByName(cells(split, False))
+
+
+def linked_in_groups(members: DataFrame, sizes: DataFrame, group: str, block: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect whatever ``compare`` links within each group.
+
+    ``members`` has id, group and weight; ``sizes`` the total weight of each group
+    as size. ``compare`` turns cells into links. Both tables should be saved ones.
+    """
+    links = materialize(members.sparkSession, compare(_dealt(members, sizes, group, block)), "near_links")
+    large = sizes.where(F.col("size") > block)
+    if large.isEmpty():
+        return links
+    return links.unionByName(compare(_unconnected(members.join(large.select(group), group), group, block, links)))
+
+
+def _connect(label: np.ndarray, asking: np.ndarray, linked_to: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect the parts ``label`` tells apart, found by asking what each of some members is linked with."""
+    label = label.copy()
     links = []
-    for i in range(m):
+    for i in asking.tolist():
         found = linked_to(i)
         others, where = np.unique(label[found], return_index=True)
         new = others != label[i]
@@ -160,19 +201,21 @@ def _candidates(batches: Iterable[pa.RecordBatch], percent: int, hashes: int) ->
         bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
         spans = np.array(list(_groups(table)))
         first = np.repeat(spans[:, 0], spans[:, 1] - spans[:, 0])
+        component, asks = table.column("component").to_numpy(), table.column("asks").to_numpy()
         near_first = similar(bits, bits[first])
-        links = [(int(a), int(b)) for a, b in zip(first[near_first], np.flatnonzero(near_first)) if a != b]
+        new = near_first & (component != component[first])
+        links = list(zip(first[new].tolist(), np.flatnonzero(new).tolist()))
         apart = np.add.reduceat(~near_first, spans[:, 0])
         for start, end in spans[(apart > 0) & (spans[:, 1] - spans[:, 0] > 2)].tolist():
             own = bits[start:end]
-            links += [(start + a, start + b) for a, b in _connect(end - start, lambda i: np.flatnonzero(similar(own, own[i])))]
+            links += [(start + a, start + b) for a, b in _connect(component[start:end], np.flatnonzero(asks[start:end]), lambda i: np.flatnonzero(similar(own, own[i])))]
         yield _link_batch(ids, links)
 
 
 def _exact_links(batches: Iterable[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links between documents of a group whose shingle sets are similar enough."""
     for table in whole_keys(batches):
-        ids = table.column("id").to_numpy()
+        ids, component, asks = (table.column(c).to_numpy() for c in ("id", "component", "asks"))
         links = []
         for start, end in _groups(table):
             shingles, counts = shingle_sets(table.column("text").slice(start, end - start).combine_chunks(), size)
@@ -187,7 +230,7 @@ def _exact_links(batches: Iterable[pa.RecordBatch], size: int, percent: int) ->
                 common = np.bincount(with_own, minlength=end - start)
                 return np.flatnonzero(100 * common >= percent * (counts[i] + counts - common))
 
-            links += [(start + a, start + b) for a, b in _connect(end - start, linked)]
+            links += [(start + a, start + b) for a, b in _connect(component[start:end], np.flatnonzero(asks[start:end]), linked)]
         yield _link_batch(ids, links)
 
 
@@ -209,18 +252,22 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
     sets = materialize(spark, least, "shingle_sets")
     heads = sets.select("id").join(signed.select(F.col("doc_id").alias("id"), "bands", "bits"), "id")
 
-    keys = heads.select("id", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    met = keys.join(shared, "band").join(heads.select("id", "bits"), "id")
-    buckets = _in_blocks(met, "band", "size", BUCKET_BLOCK).select("key", "id", "bits")
-    maybe = buckets.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _candidates(batches, percent, bands * BAND_ROWS), _LINKS)
-    groups = connected_components(maybe)
-
-    sized = groups.join(sets.select("id", "n_shingles"), "id")
-    total = sized.groupBy("component").agg(F.sum("n_shingles").alias("size"))
-    cells = _in_blocks(sized.select("id", "component").join(total, "component"), "component", "size", GROUP_BLOCK)
-    with_text = texts.join(cells.select("key", "id").hint("shuffle_hash"), texts["doc_id"] == F.col("id")).select("key", "id", "text")
-    links = with_text.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _exact_links(batches, size, percent), _LINKS)
+    keys = heads.select("id", F.explode("bands").alias("band"), F.lit(1).alias("weight"))
+    shared = materialize(spark, keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "shared_bands")
+
+    def alike(cells: DataFrame) -> DataFrame:
+        buckets = cells.join(heads.select("id", "bits"), "id").repartition("key").sortWithinPartitions("key")
+        return buckets.mapInArrow(lambda batches: _candidates(batches, percent, bands * BAND_ROWS), _LINKS)
+
+    groups = connected_components(linked_in_groups(keys, shared, "band", BUCKET_BLOCK, alike))
+    sized = materialize(spark, groups.join(sets.select("id", F.col("n_shingles").alias("weight")), "id"), "candidate_groups")
+    total = sized.groupBy("component").agg(F.sum("weight").alias("size"))
+
+    def similar(cells: DataFrame) -> DataFrame:
+        with_text = texts.join(cells.hint("shuffle_hash"), texts["doc_id"] == F.col("id")).select("key", "id", "component", "asks", "text")
+        return with_text.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _exact_links(batches, size, percent), _LINKS)
+
+    links = linked_in_groups(sized.withColumnRenamed("component", "candidates"), total.withColumnRenamed("component", "candidates"), "candidates", GROUP_BLOCK, similar)
     found = connected_components(links)
 
     classes = sets.join(found, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))

@@ -8,12 +8,16 @@ sequences form a batch as the token budget holds at that width.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiplens.llm.numbering import numbered
-from shiplens.llm.token_counts import token_lengths
+from shiplens.llm.text_arrays import pieces, ragged_positions
+from shiplens.llm.token_counts import encoder_of, read_ranks
 from shiplens.llm.vocabularies import default_vocabulary
 from shiplens.plans.workspace import materialize
 
@@ -55,15 +59,22 @@ def pack_sequences(lengths: DataFrame, max_length: int = MAX_LENGTH, buckets: in
     ``max_length`` has several), first_token, n_tokens, width (its bucket's
     padded length), batch (from 0 in each bucket) and place (from 0 in each
     batch). Documents without tokens get a sequence of length 0. Within a
-    bucket, the order is by hash.
+    bucket, the order is by hash. An empty table gives an empty table.
     """
-    spark = lengths.sparkSession
-    if max_length < 1 or batch_tokens < max_length:
-        raise ValueError("a batch must hold at least one sequence of the greatest length")
     n = F.coalesce("n_tokens", F.lit(0))
     parts = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(n / max_length) - 1, F.lit(0)).cast("int")))
     cut = lengths.select("doc_id", n.alias("total"), parts.alias("part")).withColumn("first_token", F.col("part").cast("long") * max_length)
-    sequences = materialize(spark, cut.select("doc_id", "part", "first_token", F.least(F.col("total") - F.col("first_token"), F.lit(max_length)).alias("n_tokens")), "sequences")
+    sequences = cut.select("doc_id", "part", "first_token", F.least(F.col("total") - F.col("first_token"), F.lit(max_length)).alias("n_tokens"))
+    return place_sequences(sequences, max_length, buckets, batch_tokens)
+
+
+def place_sequences(sequences: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """Add width, batch and place to sequences that are ready (doc_id, part, n_tokens and any other columns)."""
+    spark = sequences.sparkSession
+    if max_length < 1 or batch_tokens < max_length:
+        raise ValueError("a batch must hold at least one sequence of the greatest length")
+    columns = sequences.columns
+    sequences = materialize(spark, sequences, "sequences")
     histogram = sequences.groupBy("n_tokens").count().toPandas().sort_values("n_tokens")
     known = histogram["n_tokens"].to_numpy(dtype=np.int64)
     widths = bucket_widths(known, histogram["count"].to_numpy(dtype=np.int64), buckets)
@@ -71,13 +82,34 @@ def pack_sequences(lengths: DataFrame, max_length: int = MAX_LENGTH, buckets: in
     table = spark.createDataFrame(list(zip(known.tolist(), width_of.tolist())), "n_tokens long, width long")
     rows = numbered(sequences.join(F.broadcast(table), "n_tokens").withColumn("order", F.xxhash64("doc_id", "part")), "width", ["order", "doc_id", "part"], "row")
     per_batch = F.floor(batch_tokens / F.greatest("width", F.lit(1)))
-    return rows.select("doc_id", "part", "first_token", "n_tokens", "width", F.floor(F.col("row") / per_batch).alias("batch"), (F.col("row") % per_batch).alias("place"))
+    return rows.select(*columns, "width", F.floor(F.col("row") / per_batch).alias("batch"), (F.col("row") % per_batch).alias("place"))
+
+
+def _sequences(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], max_length: int) -> Iterator[pa.RecordBatch]:
+    encoder = encoder_of(ranks)
+    for piece in pieces(batches):
+        texts = [encoder.encode_to_numpy(text, disallowed_special=()) if text else np.zeros(0, np.uint32) for text in piece.column("text").to_pylist()]
+        lengths = np.array([len(ids) for ids in texts], dtype=np.int64)
+        parts = np.maximum(-(-lengths // max_length), 1)
+        row = np.repeat(np.arange(len(texts)), parts)
+        part = ragged_positions(parts)
+        first = part * max_length
+        n = np.minimum(lengths[row] - first, max_length)
+        ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum(n)].astype(np.int32), np.concatenate(texts).astype(np.int32))
+        columns = [piece.column("doc_id").take(pa.array(row)), pa.array(part.astype(np.int32)), pa.array(first), pa.array(n), ids]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "first_token", "n_tokens", "ids"])
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``pack_sequences`` for the texts of documents."""
-    lengths = token_lengths(docs.select("doc_id", "text"), vocabulary or default_vocabulary("byte_bpe_50k.tiktoken"))
-    return pack_sequences(lengths)
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, max_length: int = MAX_LENGTH) -> DataFrame:
+    """Encode texts and place them in padded batches: as :func:`pack_sequences`, with the ``ids`` of each sequence.
+
+    A null text counts as empty. ``vocabulary`` is the path of a rank file; by
+    default, TOKENIZER_DIR names its folder.
+    """
+    ranks = read_ranks(vocabulary or default_vocabulary("byte_bpe_50k.tiktoken"))
+    source = docs.select("doc_id", "text")
+    schema = source.select("doc_id").withColumns({"part": F.lit(0), "first_token": F.lit(0).cast("long"), "n_tokens": F.lit(0).cast("long"), "ids": F.array().cast("array<int>")}).schema
+    return place_sequences(source.mapInArrow(lambda batches: _sequences(batches, ranks, max_length), schema), max_length)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

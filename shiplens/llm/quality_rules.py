@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiplens.llm.columns import free_name, without
 from shiplens.llm.text_arrays import WORD_BYTE, hash_words, mix, pieces, rolling_hash, split_words, utf8
 from shiplens.plans.workspace import materialize
 
@@ -84,38 +85,39 @@ def _measure(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _measured(batches: Iterable[pa.RecordBatch], keep: list[str]) -> Iterator[pa.RecordBatch]:
+def _measured(batches: Iterable[pa.RecordBatch], keep: list[str], lines: str) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         measures = {name: pa.array(values.astype(np.int64)) for name, values in _measure(piece.column("text")).items()}
+        measures[lines] = measures.pop(_LINES)
         columns = {name: piece.column(name) for name in keep} | measures
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of each document and the MEASURES and lines of its text, all zero for a null text."""
+def text_measures(docs: DataFrame, keep: list[str], lines: str = _LINES) -> DataFrame:
+    """The ``keep`` columns of each document and the MEASURES and ``lines`` of its text, all zero for a null text."""
     source = docs.select(*dict.fromkeys([*keep, "text"]))
-    schema = source.select(*keep).withColumns({name: F.lit(0).cast("long") for name in [*MEASURES, _LINES]}).schema
-    return source.mapInArrow(lambda batches: _measured(batches, keep), schema)
+    schema = source.select(*keep).withColumns({name: F.lit(0).cast("long") for name in [*MEASURES, lines]}).schema
+    return source.mapInArrow(lambda batches: _measured(batches, keep, lines), schema)
 
 
 def base_failed() -> F.Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def text_failed() -> F.Column:
+def text_failed(lines: str = _LINES) -> F.Column:
     """Whether the text is junk by any rule: too short, repetitive, full of symbols, or made of repeated lines."""
     symbols = 100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars")
-    return base_failed() | symbols | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col(_LINES))
+    return base_failed() | symbols | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col(lines))
 
 
-def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
+def host_verdicts(measured: DataFrame, host: str = "source", lines: str = _LINES) -> DataFrame:
     """Per host: documents, and the share that fails after shrinking to the rate of all hosts.
 
     The prior's mean is the failure rate of all documents. Its weight, in
     documents, follows from how much more host rates differ than chance
     explains: hosts that are all alike get a heavy prior.
     """
-    hosts = measured.where(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(text_failed().cast("long")).alias("failed"))
+    hosts = measured.where(F.col(host).isNotNull()).groupBy(host).agg(F.count("*").alias("host_docs"), F.sum(text_failed(lines).cast("long")).alias("failed"))
     hosts = materialize(measured.sparkSession, hosts, "host_failures")
     rate = hosts.agg(F.sum("failed").alias("f"), F.sum("host_docs").alias("n"), F.count("*").alias("k"), F.sum(F.col("failed") * F.col("failed") / F.col("host_docs")).alias("ff")).first()
     if not rate["n"]:
@@ -137,14 +139,15 @@ def judge_documents(docs: DataFrame, host: str = "source", keep: list[str] | Non
     ``base_failed`` covers length and repeated words only; ``kept`` and the
     hosts' figures follow from all rules.
     """
-    keep = [name for name in keep or docs.columns if name not in (*MEASURES, *_VERDICTS)]
-    hosts = host_verdicts(text_measures(docs, [host]), host)
+    keep = without(keep or docs.columns, *MEASURES, *_VERDICTS)
+    lines = free_name(_LINES, docs.columns)
+    hosts = host_verdicts(text_measures(docs, [host], lines), host, lines)
     hosts = hosts.withColumnRenamed(host, "judged_host_name")
     if hosts.count() <= BROADCAST_HOSTS:
         hosts = F.broadcast(hosts)
-    measured = text_measures(docs, list(dict.fromkeys([*keep, host])))
+    measured = text_measures(docs, list(dict.fromkeys([*keep, host])), lines)
     joined = measured.join(hosts, measured[host] == hosts["judged_host_name"], "left")
-    kept = ~text_failed() & (F.coalesce("host_failure_rate", F.lit(0.0)) <= MAX_HOST_FAILURE)
+    kept = ~text_failed(lines) & (F.coalesce("host_failure_rate", F.lit(0.0)) <= MAX_HOST_FAILURE)
     return joined.select(*[measured[name] for name in keep], *MEASURES, base_failed().alias("base_failed"), "host_docs", "host_failure_rate", kept.alias("kept"))
 
 

@@ -23,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shiplens.llm.columns import free_name, without
 from shiplens.llm.text_arrays import hash_words, mix, pieces, ragged_positions, rolling_hash, rolling_min, split_words, utf8, whole_keys
 from shiplens.plans.workspace import materialize
 
 WINDOW = 50
 #: Bytes of each window's hash, which travels whole: windows are only compared by it.
 HASH_BYTES = 8
+#: Most windows of a row, and about the most of a batch of rows, so that their hashes fit an array of bytes.
+MAX_RUN, MAX_BATCH = 1 << 20, 1 << 26
 #: Anchors with more rows than this, and more than a MAX_COMMON-th of all, are common.
 COMMON_ROWS = 1000
 #: Most common anchors there can be; they are sent to every task (8 bytes each).
@@ -56,7 +59,7 @@ def _hashed_windows(piece: pa.RecordBatch, window: int):
 def _run_starts(doc: np.ndarray, first: np.ndarray, *same: np.ndarray) -> np.ndarray:
     """Where a new run of neighbouring windows of one document with equal ``same`` begins."""
     new = np.ones(len(doc), dtype=bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (first[1:] != first[:-1] + 1)
+    new[1:] = (doc[1:] != doc[:-1]) | (first[1:] != first[:-1] + 1) | (first[1:] % MAX_RUN == 0)
     for values in same:
         new[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(new)
@@ -103,10 +106,15 @@ def _window_rows(batches: Iterable[pa.RecordBatch], window: int, common: np.ndar
         keys = np.where(known, mix(doc.view(np.uint64)), anchors)
         starts = _run_starts(doc, first, keys, known)
         n = np.diff(np.r_[starts, len(doc)])
-        ends = np.r_[0, np.cumsum(np.where(known[starts], 0, n * HASH_BYTES))].astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(hashes[~known])])
-        columns = [pa.array(keys[starts].view(np.int64)), pa.array(doc[starts]), pa.array(first[starts].astype(np.int32)), pa.array(n.astype(np.int32)), packed]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "first", "n", "hashes"])
+        sent = np.r_[0, np.cumsum(np.where(known[starts], 0, n))]
+        hashes = hashes[~known]
+        cuts = [0, *(np.flatnonzero(np.diff(sent[1:] // MAX_BATCH)) + 1).tolist(), len(starts)]
+        for a, b in zip(cuts, cuts[1:]):
+            rows = starts[a:b]
+            ends = ((sent[a : b + 1] - sent[a]) * HASH_BYTES).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(ends), pa.py_buffer(hashes[sent[a] : sent[b]])])
+            columns = [pa.array(keys[rows].view(np.int64)), pa.array(doc[rows]), pa.array(first[rows].astype(np.int32)), pa.array(n[a:b].astype(np.int32)), packed]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "first", "n", "hashes"])
 
 
 def _repeated_spans(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -193,12 +201,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows repeated under one doc_id are treated alike. An empty table gives an
     empty table.
     """
-    docs = docs.drop("n_words", "n_removed")
-    spans_column = "spans"
-    while spans_column in docs.columns:
-        spans_column += "_"
+    docs = docs.select(*[docs[name] for name in without(docs.columns, "n_words", "n_removed")])
+    spans_column, span_of = free_name("spans", docs.columns), free_name("span_doc_id", docs.columns)
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias(spans_column))
-    joined = docs.join(spans.withColumnRenamed("doc_id", "span_doc_id").hint("shuffle_hash"), docs["doc_id"] == F.col("span_doc_id"), "left").drop(F.col("span_doc_id"))
+    joined = docs.join(spans.withColumnRenamed("doc_id", span_of).hint("shuffle_hash"), docs["doc_id"] == F.col(span_of), "left").drop(span_of)
     schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
     return joined.mapInArrow(lambda batches: _without_spans(batches, "text", spans_column), schema)
 

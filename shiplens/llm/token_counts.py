@@ -34,7 +34,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+def encoder_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -70,7 +70,7 @@ def _line_spans(text: str) -> list[tuple[int, int]]:
 
 
 def _counted(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], sections: str | None, rule: str) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(ranks)
+    encoder = encoder_of(ranks)
     lengths = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     for token, rank in ranks.items():
         lengths[rank] = len(token)
@@ -101,7 +101,8 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, sections: str | None
     outside all sections are counted under a null section, which is there only
     if it has any. ``n_crossing`` are the section's tokens that reach into
     another one. A null text counts as empty, and an empty text is one line
-    without tokens. Repeated rows are each counted.
+    without tokens. Repeated rows are each counted. An empty table gives an empty
+    table.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
@@ -123,7 +124,7 @@ class _Counts(dict):
 
 
 def _lengths(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], name: str) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(ranks)
+    encoder = encoder_of(ranks)
     counts = _Counts(encoder)
     for piece in pieces(batches):
         out = []

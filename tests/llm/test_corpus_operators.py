@@ -10,8 +10,10 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from shiplens.llm import near_dedup, sharding, substring_dedup
+from shiplens.llm import bpe, fingerprints, language_id, near_dedup, quality_rules, sharding, substring_dedup
 from shiplens.llm.components import connected_components
+from shiplens.llm.token_counts import read_ranks
+from tests.llm import expected
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -126,11 +128,101 @@ def test_vectors_go_where_there_is_room():
     assert placed[0] != placed[1] and placed[2] != placed[3]
 
 
-def test_every_stage_keeps_the_columns_of_documents(spark, data_root):
+def _texts(docs):
+    return {r.doc_id: r.text for r in docs.collect()}
+
+
+def test_each_stage_keeps_what_it_should(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
-    count, columns = docs.count(), docs.columns
-    for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.materialize(spark, stage(spark, docs, data_root), name)
-        assert docs.columns == columns and 0.8 * count < docs.count() <= count
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, data_root)
-    assert packed.select("doc_id").distinct().count() == docs.count()
+    columns, stages = docs.columns, dict(corpus_pipeline.STAGES)
+
+    def run(name, docs):
+        out = corpus_pipeline.materialize(spark, stages[name](spark, docs, data_root), name)
+        assert name == "packing" or out.columns == columns
+        return out
+
+    # No host of this table comes near the limit, so the rules on texts decide.
+    raw = _texts(docs)
+    good = run("quality_rules", docs)
+    assert _texts(good) == {i: text for i, text in raw.items() if not expected.junk(expected.quality(text))}
+    # Nearly all documents are in labelled languages; few texts are too short or odd to tell.
+    known = run("language_id", good)
+    assert len(_texts(good).items() - _texts(known).items()) <= 0.01 * len(_texts(good))
+    unique = run("near_dedup", known)
+    texts = _texts(known)
+    assert _texts(unique) == {i: texts[i] for i, (_, least) in expected.near_classes(texts, 5, 80).items() if i == least}
+    cut = run("substring_dedup", unique)
+    kept = {i: words for i, (_, words) in expected.without_repeats(_texts(unique), 50).items()}
+    assert {i: WORDS.findall(text) for i, text in _texts(cut).items()} == kept
+    tokens = {rank: token for token, rank in read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).items()}
+    parts = defaultdict(list)
+    for r in run("packing", cut).orderBy("doc_id", "part").collect():
+        parts[r.doc_id] += r.ids
+    assert {i: b"".join(map(tokens.__getitem__, ids)).decode() for i, ids in parts.items()} == _texts(cut)
+
+
+def _sent(spark, monkeypatch, rows):
+    """Near-duplicate classes of rows, and how many rows the comparisons were sent."""
+    sent = []
+    real = near_dedup.linked_in_groups
+
+    def counted(members, sizes, group, block, compare):
+        def noted(cells):
+            cells = near_dedup.materialize(spark, cells, "cells")
+            sent.append(cells.count())
+            return compare(cells)
+
+        return real(members, sizes, group, block, noted)
+
+    monkeypatch.setattr(near_dedup, "linked_in_groups", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, size=3, percent=80).collect()}
+    monkeypatch.setattr(near_dedup, "linked_in_groups", real)
+    return found, sum(sent)
+
+
+def test_a_large_group_of_near_copies_sends_rows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BUCKET_BLOCK", 32)
+    monkeypatch.setattr(near_dedup, "GROUP_BLOCK", 32 * 100)
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(100)]
+    sent = {}
+    for m in (300, 1200):
+        # All differ from each other in one or two places; a few unrelated texts lie between them.
+        rows = []
+        for i in range(m):
+            text = list(base)
+            text[draw.randrange(100)] = f"changed{i}"
+            rows.append((i, " ".join(text)))
+        rows += [(m + i, " ".join(f"other{i}x{j}" for j in range(50))) for i in range(20)]
+        found, sent[m] = _sent(spark, monkeypatch, rows)
+        assert found == {i: least for i, (_, least) in expected.near_classes(dict(rows), 3, 80).items()}
+        assert set(found.values()) == {0, *range(m, m + 20)}
+    assert sent[1200] < 5 * sent[300]
+
+
+def test_more_shards_than_bundles_used_to_be(spark):
+    # Texts of equal size, some 20 for each shard.
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "format_string('%08d', id) AS text")
+    rows = sharding.assign_shards(docs, shards=4500).groupBy("shard").count().collect()
+    assert len(rows) == 4500
+
+
+def test_columns_named_like_results_do_no_harm(spark):
+    text = "one two three four five six seven eight nine ten eleven"
+    names = ["doc_id", "text", "lang", "source", "IDS", "Decoded", "N_WORDS", "KEPT", "judged_lines", "Judged_Host_Name", "SCORE", "SPANS", "span_doc_id", "FINGERPRINT"]
+    docs = spark.createDataFrame([(i, text, "aa", "host", *[f"own {n}" for n in names[4:]]) for i in range(3)], ", ".join(f"{n} {'long' if n == 'doc_id' else 'string'}" for n in names))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    results = {
+        ("ids", "decoded"): bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary),
+        ("n_words", "kept"): quality_rules.judge_documents(docs),
+        ("score",): language_id.identify_languages(docs, language_id.train_language_model(docs)),
+        ("n_words",): substring_dedup.remove_repeats(docs, window=5),
+        ("fingerprint",): fingerprints.add_fingerprints(docs, {"text": "fingerprint"}),
+    }
+    for replaced, result in results.items():
+        rows = result.collect()
+        assert len(rows) == 3 and set(replaced) <= set(result.columns)
+        for name in names[4:]:
+            if name.lower() not in replaced:
+                assert all(row[name] == f"own {name}" for row in rows)

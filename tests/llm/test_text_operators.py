@@ -40,7 +40,7 @@ def test_bpe_equals_the_tokenizers_library(texts, vocabularies):
 
 def test_section_tokens_add_up_and_follow_the_rule(spark, texts, vocabularies):
     path = f"{vocabularies}/byte_bpe_50k.tiktoken"
-    encoder = token_counts._encoder(token_counts.read_ranks(path))
+    encoder = token_counts.encoder_of(token_counts.read_ranks(path))
     lines = token_counts.count_section_tokens(texts.dropDuplicates(), path).collect()
     total = Counter()
     for row in lines:
@@ -178,3 +178,39 @@ def test_transcripts_become_turns_whatever_the_blocks(spark):
     in_blocks = chat_format.format_transcripts(lines, model, block_lines=2).collect()
     assert sorted(map(str, in_blocks)) == sorted(map(str, whole))
     assert chat_format.format_transcripts(lines.limit(0), model).count() == 0
+
+
+def test_turns_without_a_speaker_are_recovered(spark):
+    # Chat turns made up for the test: people ask briefly and are answered at length.
+    rng = np.random.default_rng(4)
+    names = {"user": "User: ", "assistant": "Assistant: "}
+    openers = {"user": ["Can", "How", "Please", "What"], "assistant": ["Certainly,", "Here", "You", "The"]}
+    rows, unmarked, starts = [], {}, set()
+    for conv in range(300):
+        line = 0
+        for turn in range(8):
+            role = ("user", "assistant")[turn % 2]
+            for at in range(int(rng.integers(1, 3) if role == "user" else rng.integers(2, 6))):
+                opener = rng.choice(openers[role]) if at == 0 else rng.choice(["Also", "Then", "And"])
+                text = f"{opener} " + "word " * int(rng.integers(3, 12) if role == "user" else rng.integers(10, 40))
+                if at == 0:
+                    starts.add((conv, line))
+                    if rng.random() < 0.15 and turn:
+                        unmarked[conv, line] = role
+                    else:
+                        text = names[role] + text
+                rows.append((conv, line, text, role, at == 0))
+                line += 1
+    lines = spark.createDataFrame(rows, "conv_id long, line long, text string, role string, first boolean")
+    model = chat_format.train_role_model(lines.where("conv_id < 100"))
+    found = {(r.conv_id, r.first_line): r.role for r in chat_format.format_transcripts(lines.where("conv_id >= 100"), model).collect()}
+    wanted = {at: role for at, role in unmarked.items() if at[0] >= 100}
+    assert sum(found.get(at) == role for at, role in wanted.items()) > 0.9 * len(wanted) > 100
+    assert len(found.keys() - starts) < 0.05 * len(wanted)
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = ["This.", "Maybe", "a", "b", "ab", "", None, "This."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.fingerprint for r in fingerprints.add_fingerprints(docs, {"text": "fingerprint"}).collect()}
+    assert found[0] == found[7] and found[5] == found[6] and len(set(found.values())) == 6
