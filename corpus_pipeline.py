@@ -2,7 +2,8 @@
 
 Each stage works on all documents that the one before it kept, and its result
 is saved before the next begins. The first four return documents with the
-columns they came with; the last returns the packed sequences.
+columns they came with; the last returns the packed sequences with their token
+ids, ready to train on.
 """
 
 from __future__ import annotations
