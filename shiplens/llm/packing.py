@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shiplens.llm.numbering import numbered
 from shiplens.llm.text_arrays import pieces, ragged_positions
-from shiplens.llm.token_counts import encoder_of, read_ranks
+from shiplens.llm.token_counts import PartEncoder, encoder_of, read_ranks
 from shiplens.llm.vocabularies import default_vocabulary
 from shiplens.plans.workspace import materialize
 
@@ -86,29 +86,30 @@ def place_sequences(sequences: DataFrame, max_length: int = MAX_LENGTH, buckets:
 
 
 def _sequences(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], max_length: int) -> Iterator[pa.RecordBatch]:
-    encoder = encoder_of(ranks)
+    encoder = PartEncoder(encoder_of(ranks))
     for piece in pieces(batches):
-        texts = [encoder.encode_to_numpy(text, disallowed_special=()) if text else np.zeros(0, np.uint32) for text in piece.column("text").to_pylist()]
-        lengths = np.array([len(ids) for ids in texts], dtype=np.int64)
+        tokens, lengths = encoder.encode(piece.column("text").to_pylist())
         parts = np.maximum(-(-lengths // max_length), 1)
-        row = np.repeat(np.arange(len(texts)), parts)
+        row = np.repeat(np.arange(len(lengths)), parts)
         part = ragged_positions(parts)
         first = part * max_length
         n = np.minimum(lengths[row] - first, max_length)
-        ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum(n)].astype(np.int32), np.concatenate(texts).astype(np.int32))
+        ends = (4 * np.r_[0, np.cumsum(n)]).astype(np.int32)
+        ids = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(tokens.astype("<u4"))])
         columns = [piece.column("doc_id").take(pa.array(row)), pa.array(part.astype(np.int32)), pa.array(first), pa.array(n), ids]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "first_token", "n_tokens", "ids"])
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, max_length: int = MAX_LENGTH) -> DataFrame:
-    """Encode texts and place them in padded batches: as :func:`pack_sequences`, with the ``ids`` of each sequence.
+    """Encode texts and place them in padded batches: as :func:`pack_sequences`, with the ``ids`` of each sequence
+    as binary: little-endian unsigned 32-bit integers.
 
     A null text counts as empty. ``vocabulary`` is the path of a rank file; by
     default, TOKENIZER_DIR names its folder.
     """
     ranks = read_ranks(vocabulary or default_vocabulary("byte_bpe_50k.tiktoken"))
     source = docs.select("doc_id", "text")
-    schema = source.select("doc_id").withColumns({"part": F.lit(0), "first_token": F.lit(0).cast("long"), "n_tokens": F.lit(0).cast("long"), "ids": F.array().cast("array<int>")}).schema
+    schema = source.select("doc_id").withColumns({"part": F.lit(0), "first_token": F.lit(0).cast("long"), "n_tokens": F.lit(0).cast("long"), "ids": F.lit(b"")}).schema
     return place_sequences(source.mapInArrow(lambda batches: _sequences(batches, ranks, max_length), schema), max_length)
 
 

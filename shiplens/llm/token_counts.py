@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiplens.llm.text_arrays import pieces
+from shiplens.llm.text_arrays import pieces, ragged_positions
 from shiplens.llm.vocabularies import default_vocabulary
 
 #: The vocabulary's split pattern.
@@ -111,6 +112,52 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, sections: str | None
     return docs.select(*columns).mapInArrow(lambda batches: _counted(batches, ranks, sections, rule), "doc_id long, section int, n_tokens long, n_crossing long")
 
 
+class _Numbers(dict):
+    """Numbers parts of texts in the order in which they are first asked for."""
+
+    def __missing__(self, part: str) -> int:
+        self[part] = number = len(self)
+        return number
+
+
+class PartEncoder:
+    """Encodes texts between single spaces, each part with the space before it, and remembers the parts.
+
+    No token reaches over a single space from the left, so the ids are those of
+    the whole text.
+    """
+
+    def __init__(self, encoder: tiktoken.Encoding):
+        self.encode_one = encoder.encode_ordinary
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers, self.ids, self.counts = _Numbers(), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and how many each has."""
+        if len(self.numbers) > REMEMBERED:
+            self._forget()
+        which, per_text, alone = [], [], []
+        for text in texts:
+            first, *rest = [text or ""] if not text or "  " in text else text.split(" ")
+            alone.append(self.encode_one(first))
+            which.append(-len(alone))
+            which += map(self.numbers.__getitem__, rest)
+            per_text.append(1 + len(rest))
+        new = [self.encode_one(" " + part) for part in list(self.numbers)[len(self.counts) :]]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(new), np.int32)]
+        self.counts = np.r_[self.counts, np.array([len(ids) for ids in new], dtype=np.int64)]
+        # The first parts, which are not remembered, follow the others.
+        known = np.r_[self.ids, np.fromiter(chain.from_iterable(alone), np.int32)]
+        counts = np.r_[self.counts, np.array([len(ids) for ids in alone], dtype=np.int64)]
+        at = np.array(which, dtype=np.int64)
+        at = np.where(at < 0, len(self.counts) - 1 - at, at)
+        sizes = counts[at]
+        ids = known[np.repeat((np.cumsum(counts) - counts)[at], sizes) + ragged_positions(sizes)]
+        return ids, np.diff(np.r_[0, np.cumsum(sizes)][np.r_[0, np.cumsum(per_text, dtype=np.int64)]])
+
+
 class _Counts(dict):
     """Token count of a piece of text with the space before it."""
 
