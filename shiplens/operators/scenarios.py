@@ -43,19 +43,23 @@ PROFILE_KEYS = ["product_name", "state_province", "region", "ship_mode"]
 Predictor = Callable[[DataFrame], DataFrame]
 
 
-def order_profile(processed: DataFrame) -> DataFrame:
+#: Profile columns that add up over profiles of the same keys.
+PROFILE_SUMS = ["n", "sales_sum", "profit_n", "gp_sum", "units_sum", "margin_n", "gp_per_sales", "units_per_sales", "lead_n", "lead_sum"]
+
+
+def order_profile(processed: DataFrame, *also: Column) -> DataFrame:
     """Per (product, destination, region, mode): counts and sums for re-scoring.
 
     ``profit_n``, ``gp_sum`` and ``units_sum`` cover rows where gross profit
     and units are both known (the rows whose adjusted profit is defined);
     ``margin_n``, ``gp_per_sales`` and ``units_per_sales`` additionally need
     non-zero sales. ``lead_n``, ``lead_sum`` and ``distance`` feed the
-    per-mode lead-time line.
+    per-mode lead-time line. ``also`` are further keys.
     """
     profit_ok = F.col("gross_profit").isNotNull() & F.col("units").isNotNull()
     margin_ok = profit_ok & F.col("sales").isNotNull() & (F.col("sales") != 0)
     lead_ok = F.col("lead_time_days").isNotNull() & F.col("distance_miles").isNotNull()
-    return processed.groupBy(*PROFILE_KEYS).agg(
+    return processed.groupBy(*PROFILE_KEYS, *also).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("sales").alias("sales_sum"),
         F.count(F.when(profit_ok, 1)).alias("profit_n"),
@@ -94,8 +98,9 @@ def mode_lead_lines(profile: DataFrame) -> DataFrame:
         F.first("_mean_l").alias("_mean_l"),
         F.sum(F.col("lead_n") * F.col("_dd") * F.col("_dd")).alias("_sxx"),
         F.sum(F.col("_dd") * (F.col("lead_sum") - F.col("lead_n") * F.col("_mean_l"))).alias("_sxy"),
+        (F.min("distance") < F.max("distance")).alias("_has_line"),
     )
-    slope = ratio(F.col("_sxy"), F.col("_sxx"))
+    slope = F.when(F.col("_has_line"), ratio(F.col("_sxy"), F.col("_sxx")))
     return fit.select(
         "ship_mode",
         (F.col("_mean_l") - slope * F.col("_mean_d")).alias("intercept"),
@@ -327,6 +332,47 @@ def recommendations(comparison: DataFrame, priority: float = 0.5, settings: Sett
     return recommendations_from_ranking(rank_factories(comparison, priority, settings))
 
 
+def _merged(profile: DataFrame) -> DataFrame:
+    """One profile from several that have the same keys."""
+    return profile.groupBy(*PROFILE_KEYS).agg(*[F.sum(name).alias(name) for name in PROFILE_SUMS], F.max("distance").alias("distance"))
+
+
+def backtest_year(yearly: DataFrame, year: int, network: Network, priority: float = 0.5, settings: Settings = DEFAULT) -> DataFrame:
+    """What recommendations from the orders before ``year`` promised, and what the orders of that year show.
+
+    ``yearly`` is the order profile with the ``year`` of the order as a further
+    key. Both sets have their own lead-time lines. ``held`` tells whether the
+    recommended factory ranks first in the year as well. Only products with
+    orders in both sets appear.
+    """
+    past, test = (compare_factories(None, network, None, settings, _merged(yearly.where(rows))) for rows in (F.col("year") < year, F.col("year") == year))
+    volume = past.groupBy("product_name").agg(F.max("order_volume").alias("past_orders"))
+    promised = recommendations(past, priority, settings).join(volume, "product_name")
+    actual = rank_factories(test, priority, settings).select(
+        "product_name",
+        F.col("factory").alias("recommended_factory"),
+        F.col("lead_time_change_pct").alias("lead_change"),
+        F.col("profit_change_pct").alias("profit_change"),
+        "rank",
+        "order_volume",
+    )
+    keep = F.col("action") == KEEP
+    return promised.join(actual, ["product_name", "recommended_factory"]).select(
+        F.lit(year).alias("year"),
+        "product_name",
+        "current_factory",
+        "recommended_factory",
+        "action",
+        "past_orders",
+        F.col("order_volume").alias("test_orders"),
+        F.col("lead_time_change_pct").alias("promised_lead_time_change_pct"),
+        F.col("profit_change_pct").alias("promised_profit_change_pct"),
+        F.when(keep, 0.0).otherwise(F.col("lead_change")).alias("actual_lead_time_change_pct"),
+        F.when(keep, 0.0).otherwise(F.col("profit_change")).alias("actual_profit_change_pct"),
+        (F.col("rank") == 1).alias("held"),
+    )
+
+
 def plan_impact(profile: DataFrame, plan: DataFrame, network: Network, settings: Settings = DEFAULT) -> DataFrame:
     """Lead time, distance and profit per customer region before and after a reassignment plan.
 

@@ -16,14 +16,17 @@ from shiplens.config import DEFAULT
 from shiplens.functions.times import as_utc
 from shiplens.models import features as feat
 from shiplens.models import training
+from shiplens.operators import baskets as basket_ops
 from shiplens.operators import deliveries as delivery_ops
 from shiplens.operators import network as net_ops
 from shiplens.operators import prepare as prep
 from shiplens.operators import quality
 from shiplens.operators import recommendation_reports as rec_reports
+from shiplens.operators import repairs as repair_ops
 from shiplens.operators import reports
 from shiplens.operators import routes as route_ops
 from shiplens.operators import hotspots, scenarios, shipping_costs
+from shiplens.operators.frames import union_all
 from shiplens.operators.versions import current_versions
 from shiplens.plans.workspace import materialize, new_run_dir
 from shiplens.sources import csv_io, model_store
@@ -123,6 +126,17 @@ def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.quarantine_from_annotated(prep.annotate_orders(read_order_lines(spark, data_dir), network))
 
 
+def repair_quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repaired keys of quarantined order lines; fully repaired lines are also written as processed orders."""
+    network = _network(spark, data_dir)
+    path = new_run_dir(spark, "annotated_orders")
+    prep.write_prepared(prep.annotate_orders(read_order_lines(spark, data_dir), network), path)
+    repairs = materialize(spark, repair_ops.repair_keys(prep.read_quarantine(spark, path), prep.read_processed(spark, path), network), "order_repairs")
+    annotated = prep.annotate_lines(repair_ops.repaired_lines(repairs), network)
+    prep.processed_from_annotated(annotated).write.parquet(new_run_dir(spark, "repaired_orders"))
+    return repairs.select("row_id", *repair_ops.KEYS, *[f"repaired_{key}" for key in repair_ops.KEYS], "repaired")
+
+
 def with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle miles from each processed order's current factory to its destination."""
     return prep.with_distance(_processed(spark, data_dir)[0])
@@ -468,6 +482,23 @@ def confidence_vs_volume(spark: SparkSession, data_dir: str, priority: float = D
     return rec_reports.confidence_vs_volume(recs, scenarios.profile_volume(profile))
 
 
+def co_ordered_products(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
+    """Products ordered together but made apart, and whether the recommendations would bring them together."""
+    processed, network = _processed(spark, data_dir)
+    counted = materialize(spark, basket_ops.baskets(processed), "baskets")
+    return basket_ops.co_ordered_products(counted, recommendations(spark, data_dir, priority), network)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
+    """For each year, whether the recommendations from earlier orders would have held."""
+    processed, network = _processed(spark, data_dir)
+    dated = processed.where(F.col("order_date").isNotNull())
+    yearly = materialize(spark, scenarios.order_profile(dated, F.year("order_date").alias("year")), "yearly_profile")
+    years = sorted(row["year"] for row in yearly.select("year").distinct().collect())
+    # The first year has no past and gives no rows, but the columns.
+    return union_all([scenarios.backtest_year(yearly, year, network, priority) for year in years or [0]])
+
+
 def factory_load_shift(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Orders each factory makes now and would make under the recommendations."""
     comparison, profile = _scenario(spark, data_dir)
