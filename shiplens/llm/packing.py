@@ -85,7 +85,13 @@ def place_sequences(sequences: DataFrame, max_length: int = MAX_LENGTH, buckets:
     return rows.select(*columns, "width", F.floor(F.col("row") / per_batch).alias("batch"), (F.col("row") % per_batch).alias("place"))
 
 
+def id_type(ranks: dict[bytes, int]) -> str:
+    """How ids are stored: in 16 bits if the vocabulary fits, which halves what is written and shuffled, else in 32."""
+    return "<u2" if max(ranks.values()) < 1 << 16 else "<u4"
+
+
 def _sequences(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], max_length: int) -> Iterator[pa.RecordBatch]:
+    stored = np.dtype(id_type(ranks))
     encoder = PartEncoder(encoder_of(ranks))
     for piece in pieces(batches):
         tokens, lengths = encoder.encode(piece.column("text").to_pylist())
@@ -94,15 +100,15 @@ def _sequences(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], max_l
         part = ragged_positions(parts)
         first = part * max_length
         n = np.minimum(lengths[row] - first, max_length)
-        ends = (4 * np.r_[0, np.cumsum(n)]).astype(np.int32)
-        ids = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(tokens.astype("<u4"))])
+        ends = (stored.itemsize * np.r_[0, np.cumsum(n)]).astype(np.int32)
+        ids = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(tokens.astype(stored))])
         columns = [piece.column("doc_id").take(pa.array(row)), pa.array(part.astype(np.int32)), pa.array(first), pa.array(n), ids]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "first_token", "n_tokens", "ids"])
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, max_length: int = MAX_LENGTH) -> DataFrame:
     """Encode texts and place them in padded batches: as :func:`pack_sequences`, with the ``ids`` of each sequence
-    as binary: little-endian unsigned 32-bit integers.
+    as binary: little-endian unsigned integers of the size that :func:`id_type` gives.
 
     A null text counts as empty. ``vocabulary`` is the path of a rank file; by
     default, TOKENIZER_DIR names its folder.

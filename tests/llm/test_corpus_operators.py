@@ -157,7 +157,7 @@ def test_each_stage_keeps_what_it_should(spark, data_root):
     tokens = {rank: token for token, rank in read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).items()}
     parts = defaultdict(list)
     for r in run("packing", cut).orderBy("doc_id", "part").collect():
-        parts[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+        parts[r.doc_id] += np.frombuffer(r.ids, "<u2").tolist()
     assert {i: b"".join(map(tokens.__getitem__, ids)).decode() for i, ids in parts.items()} == _texts(cut)
 
 
