@@ -25,7 +25,7 @@ from shiplens.operators import recommendation_reports as rec_reports
 from shiplens.operators import repairs as repair_ops
 from shiplens.operators import reports
 from shiplens.operators import routes as route_ops
-from shiplens.operators import hotspots, scenarios, shipping_costs
+from shiplens.operators import certainty, hotspots, scenarios, shipping_costs
 from shiplens.operators.frames import union_all
 from shiplens.operators.versions import current_versions
 from shiplens.plans.workspace import materialize, new_run_dir
@@ -499,6 +499,15 @@ def recommendation_backtest(spark: SparkSession, data_dir: str, priority: float
     return union_all([scenarios.backtest_year(yearly, year, network, priority) for year in years or [0]])
 
 
+def recommendation_certainty(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority, resamples: int = certainty.RESAMPLES, seed: int = DEFAULT.seed) -> DataFrame:
+    """How often each recommendation survives when the product's orders are resampled."""
+    processed, network = _processed(spark, data_dir)
+    saved = materialize(spark, processed.select("row_id", *scenarios.PROFILE_KEYS, "gross_profit", "units", "sales", "lead_time_days", "distance_miles"), "orders_to_resample")
+    profile = materialize(spark, scenarios.order_profile(saved), "order_profile")
+    recs = materialize(spark, scenarios.recommendations(scenarios.compare_factories(saved, network, profile=profile), priority), "recommendations")
+    return certainty.recommendation_certainty(saved, profile, recs, network, priority, resamples, seed)
+
+
 def factory_load_shift(spark: SparkSession, data_dir: str, priority: float = DEFAULT.priority) -> DataFrame:
     """Orders each factory makes now and would make under the recommendations."""
     comparison, profile = _scenario(spark, data_dir)
