@@ -60,12 +60,12 @@ def delivery_survival(judged: DataFrame) -> DataFrame:
     return days.withColumn("at_risk", at_risk).select("carrier", "day", "at_risk", "delivered", "last_seen_waiting", waiting.alias("waiting_share"))
 
 
-def carrier_month_totals(delivered: DataFrame) -> DataFrame:
-    """Sums over deliveries per carrier, order month and ship mode, from which lines and means follow."""
+def delivery_totals(delivered: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sums over deliveries of known distance per group, from which lines and means follow."""
     days, miles = F.col("delivery_days"), F.col("distance_miles")
     return (
         delivered.where(miles.isNotNull())
-        .groupBy("carrier", F.trunc("order_date", "month").alias("month"), "ship_mode")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(days).alias("days"),
@@ -78,6 +78,19 @@ def carrier_month_totals(delivered: DataFrame) -> DataFrame:
     )
 
 
+def carrier_month_totals(delivered: DataFrame) -> DataFrame:
+    """Sums over deliveries per carrier, order month and ship mode."""
+    return delivery_totals(delivered, "carrier", F.trunc("order_date", "month").alias("month"), "ship_mode")
+
+
+def mode_lines(totals: DataFrame) -> DataFrame:
+    """Each ship mode's least-squares line of delivery days on distance, from sums over groups of deliveries."""
+    n, days, miles = F.sum("n"), F.sum("days"), F.sum("miles")
+    has_line = F.min("nearest") < F.max("farthest")
+    slope = F.when(has_line, (F.sum("miles_days") - miles * days / n) / (F.sum("miles_miles") - miles * miles / n)).otherwise(0.0)
+    return totals.groupBy("ship_mode").agg(slope.alias("slope"), (days / n).alias("mean_days"), (miles / n).alias("mean_miles"))
+
+
 def carrier_performance(totals: DataFrame) -> DataFrame:
     """Observed against expected delivery days per carrier and order month.
 
@@ -88,10 +101,7 @@ def carrier_performance(totals: DataFrame) -> DataFrame:
     carriers of the month together. ``totals`` is read more than once and
     should be a saved table.
     """
-    n, days, miles = F.sum("n"), F.sum("days"), F.sum("miles")
-    has_line = F.min("nearest") < F.max("farthest")
-    slope = F.when(has_line, (F.sum("miles_days") - miles * days / n) / (F.sum("miles_miles") - miles * miles / n)).otherwise(0.0)
-    lines = totals.groupBy("ship_mode").agg(slope.alias("slope"), (days / n).alias("mean_days"), (miles / n).alias("mean_miles"))
+    lines = mode_lines(totals)
     expected = F.col("n") * F.col("mean_days") + F.col("slope") * (F.col("miles") - F.col("n") * F.col("mean_miles"))
     known = totals.join(lines, totals["ship_mode"].eqNullSafe(lines["ship_mode"])).withColumn("expected", expected)
     months = known.groupBy("carrier", "month").agg(F.sum("n").alias("deliveries"), F.sum("days").alias("days"), F.sum("expected").alias("expected"))

@@ -18,6 +18,7 @@ from shiplens.models import features as feat
 from shiplens.models import training
 from shiplens.operators import baskets as basket_ops
 from shiplens.operators import deliveries as delivery_ops
+from shiplens.operators import lead_time_sketches as sketches
 from shiplens.operators import network as net_ops
 from shiplens.operators import prepare as prep
 from shiplens.operators import quality
@@ -25,7 +26,7 @@ from shiplens.operators import recommendation_reports as rec_reports
 from shiplens.operators import repairs as repair_ops
 from shiplens.operators import reports
 from shiplens.operators import routes as route_ops
-from shiplens.operators import certainty, hotspots, scenarios, shipping_costs
+from shiplens.operators import certainty, hotspots, scenarios, shifts, shipping_costs
 from shiplens.operators.frames import union_all
 from shiplens.operators.versions import current_versions
 from shiplens.plans.workspace import materialize, new_run_dir
@@ -171,6 +172,12 @@ def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_ops.carrier_performance(materialize(spark, totals, "carrier_month_totals"))
 
 
+def route_change_points(spark: SparkSession, data_dir: str, min_days: int = 30, min_deliveries: int = 10, penalty: float = 3.0) -> DataFrame:
+    """Dates on which a route's delivery times shifted, with the level before and after."""
+    totals = materialize(spark, shifts.route_day_totals(_delivered(spark, data_dir)[0]), "route_day_totals")
+    return shifts.route_change_points(totals, min_days, min_deliveries, penalty)
+
+
 def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Network]:
     processed, network = _processed(spark, data_dir)
     deliveries = spark.read.parquet(f"{data_dir}/deliveries.parquet")
@@ -254,6 +261,20 @@ def lead_time_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lead_time_quantiles_approx(_processed(spark, data_dir)[0])
 
 
+def lead_time_sketches(spark: SparkSession, data_dir: str, months: int = 12, sketch_dir: str | None = None) -> DataFrame:
+    """Lead-time quantiles per ship mode over the ``months`` up to each month, from stored monthly summaries.
+
+    Given the ``sketch_dir`` of an earlier run (below the output root), no order is read again.
+    """
+    saved = spark.read.parquet(sketch_dir) if sketch_dir else materialize(spark, sketches.monthly_sketches(_processed(spark, data_dir)[0]), "lead_time_sketches")
+    return sketches.trailing_quantiles(saved, months)
+
+
+def overview_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview figures for every combination of region, ship mode and division, and their totals."""
+    return reports.overview_cube(_processed(spark, data_dir)[0])
+
+
 def lead_time_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factory, region and product combinations by the days they add above the mean lead time."""
     return hotspots.lead_time_hotspots(_processed(spark, data_dir)[0])
