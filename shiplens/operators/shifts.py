@@ -32,7 +32,8 @@ def segment_starts(day: np.ndarray, n: np.ndarray, total: np.ndarray, min_days:
     ``day`` ascends; ``n`` and ``total`` are each day's count and sum. Chosen are the
     levels with the least squared error, where each level beyond the first costs
     ``penalty`` x log(number of days) x the noise variance, and each spans ``min_days``
-    and holds ``min_deliveries`` or more. A series too short for that is one level. The noise is taken from neighbouring days, which a shift hardly touches.
+    and holds ``min_deliveries`` or more. A series too short for that is one level.
+    The noise is taken from neighbouring days, which a shift hardly touches.
     """
     size = len(day)
     if size < 2:
@@ -65,8 +66,8 @@ def route_change_points(totals: DataFrame, min_days: int = 30, min_deliveries: i
     the delivery's distance, so that a change of destinations is no shift.
     ``changed_on`` is the first order date at the new level. The figures before and
     after reach to the neighbouring shifts. A level lasts ``min_days`` and holds
-    ``min_deliveries`` at least, so that a few stray parcels are none. ``totals`` come from
-    ``route_day_totals``; they are read twice and should be a saved table.
+    ``min_deliveries`` at least, so that a few stray parcels are none. ``totals``
+    come from ``route_day_totals``; they are read twice and should be a saved table.
     """
     excess = F.col("days") - F.col("n") * F.col("mean_days") - F.col("slope") * (F.col("miles") - F.col("n") * F.col("mean_miles"))
     series = totals.join(F.broadcast(mode_lines(totals)), "ship_mode").select(*ROUTE_KEYS, "order_date", "n", excess.alias("excess"))
