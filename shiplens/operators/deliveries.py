@@ -69,6 +69,7 @@ def delivery_totals(delivered: DataFrame, *keys: Column | str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(days).alias("days"),
+            F.sum(days * days).alias("days_days"),
             F.sum(miles).alias("miles"),
             F.sum(miles * miles).alias("miles_miles"),
             F.sum(miles * days).alias("miles_days"),

@@ -17,6 +17,7 @@ from shiplens.functions.times import as_utc
 from shiplens.models import features as feat
 from shiplens.models import training
 from shiplens.operators import baskets as basket_ops
+from shiplens.operators import carrier_effects as carrier_ops
 from shiplens.operators import deliveries as delivery_ops
 from shiplens.operators import lead_time_sketches as sketches
 from shiplens.operators import network as net_ops
@@ -172,6 +173,12 @@ def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_ops.carrier_performance(materialize(spark, totals, "carrier_month_totals"))
 
 
+def carrier_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's own delay against the busiest one, apart from ship mode, distance and region."""
+    totals = carrier_ops.carrier_totals(_delivered(spark, data_dir)[0])
+    return carrier_ops.carrier_effects(materialize(spark, totals, "carrier_totals"))
+
+
 def route_change_points(spark: SparkSession, data_dir: str, min_days: int = 30, min_deliveries: int = 10, penalty: float = 3.0) -> DataFrame:
     """Dates on which a route's delivery times shifted, with the level before and after."""
     totals = materialize(spark, shifts.route_day_totals(_delivered(spark, data_dir)[0]), "route_day_totals")
