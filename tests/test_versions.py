@@ -13,3 +13,9 @@ def test_tasks_grow_with_the_lines(spark, monkeypatch):
     current = versions.current_versions(lines)
     assert current.rdd.getNumPartitions() == 30
     assert sorted((r.row_id, r.units) for r in current.collect()) == [(i, 2 if i % 2 else 9) for i in range(200)]
+
+
+def test_lines_are_dealt_before_they_are_sorted(spark):
+    plan = versions.current_versions(order_lines(spark, [order_line(1), order_line(2)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(row_id") == 1
+    assert "Sort" not in plan.split("Exchange hashpartitioning(row_id")[1]
