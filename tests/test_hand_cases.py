@@ -393,3 +393,12 @@ def test_csv_without_broken_fields_is_read_in_parts(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_compressed_csv_reads_back_the_same(spark, tmp_path):
+    rows = [("a \"quoted\" name", 1.5), ("", None), (None, 0.1), ("two\nlines", 2.0)]
+    for compression, ending in (("none", ".csv"), ("gzip", ".csv.gz")):
+        path = str(tmp_path / compression)
+        csv_io.write_csv(spark.createDataFrame(rows, "name string, n double"), path, compression=compression)
+        assert all(f.name.endswith(ending) for f in (tmp_path / compression).glob("part-*"))
+        assert set(map(tuple, csv_io.read_csv(spark, path, schema="name string, n double").collect())) == set(rows)
