@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiplens.sources.tables import Network
@@ -15,10 +15,17 @@ def _plain(value: str | Column) -> Column:
     return F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
 
 
-def _agreed(rows: DataFrame, by: str, key: str) -> DataFrame:
-    """The value of ``key`` per ``by``, where all rows have the same."""
-    ends = rows.groupBy(by).agg(F.min(key).alias(f"related_{key}"), F.max(key).alias("greatest"))
-    return ends.where(F.col(f"related_{key}") == F.col("greatest")).drop("greatest")
+def _agreed(rows: DataFrame, by: str, key: str, network: Network) -> DataFrame:
+    """The value of ``key`` per ``by``, where all rows have the same.
+
+    The network keys are compared by their numbers: Spark groups numbers without
+    sorting the rows, and they take less room in the shuffle than names.
+    """
+    names = getattr(network, KEYS[key]).select(key).where(F.col(key).isNotNull())
+    numbered = names.withColumn("number", F.row_number().over(Window.orderBy(key)))
+    numbered = F.broadcast(numbered) if network.small else numbered
+    ends = rows.join(numbered, key).groupBy(by).agg(F.min("number").alias("number"), F.max("number").alias("greatest"))
+    return ends.where("number = greatest").join(numbered, "number").select(by, F.col(key).alias(f"related_{key}"))
 
 
 def repair_keys(quarantined: DataFrame, processed: DataFrame, network: Network) -> DataFrame:
@@ -37,7 +44,7 @@ def repair_keys(quarantined: DataFrame, processed: DataFrame, network: Network)
         alike = names.groupBy(_plain("name").alias(f"plain_{key}")).agg(F.min("name").alias(f"alike_{key}"), F.count("*").alias("n")).where("n = 1").drop("n")
         rows = rows.join(exact, key, "left").withColumn(f"plain_{key}", _plain(key)).join(alike, f"plain_{key}", "left")
     catalogue = network.dim("products").select("product_id", F.col("product_name").alias("related_product_name"))
-    rows = rows.join(_agreed(processed, "customer_id", "state_province"), "customer_id", "left").join(_agreed(processed, "order_id", "ship_mode"), "order_id", "left").join(catalogue, "product_id", "left")
+    rows = rows.join(_agreed(processed, "customer_id", "state_province", network), "customer_id", "left").join(_agreed(processed, "order_id", "ship_mode", network), "order_id", "left").join(catalogue, "product_id", "left")
     repaired = {}
     for key in KEYS:
         plain = F.coalesce(f"plain_{key}", F.lit(""))
