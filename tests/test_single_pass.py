@@ -1,9 +1,33 @@
 """Steps over all orders that neither read them twice nor sort them to group them."""
 
+import pytest
+
+from shiplens.models import training
 from shiplens.operators import repairs
 from tests.builders import processed_rows, small_network
 
 
+class _Shifted:
+    """A made-up model: the label plus a constant."""
+
+    def __init__(self, by):
+        self.by = by
+
+    def transform(self, rows):
+        return rows.withColumn("prediction", rows.label + self.by)
+
+
+def test_models_are_compared_in_one_pass(spark, tmp_path):
+    rows = [(i, "test" if i < 4 else "train", float(i)) for i in range(8)]
+    spark.createDataFrame(rows, "row_id long, split string, label double").write.parquet(str(tmp_path / "frame"))
+    scored = training.compared_predictions({"near": _Shifted(1.0), "far": _Shifted(-2.0)}, spark.read.parquet(str(tmp_path / "frame")))
+    metrics = training.regression_metrics(scored)
+    assert metrics._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    got = {r.model: (r.rmse, r.mae, r.r2, r.rows) for r in metrics.collect()}
+    # The labels 0 to 3 have a sum of squared deviations of 5.
+    assert got == {"near": pytest.approx((1, 1, 1 - 4 / 5, 4)), "far": pytest.approx((2, 2, 1 - 16 / 5, 4))}
+
+
 def test_related_keys_are_grouped_without_sorting(spark):
     places = [(1, "Alpha"), (1, "Alpha"), (2, "Alpha"), (2, "Beta"), (3, "Gamma")]
     orders = processed_rows(spark, [{"row_id": i, "customer_id": c, "state_province": s} for i, (c, s) in enumerate(places)])
