@@ -1,10 +1,12 @@
 """Steps over all orders that neither read them twice nor sort them to group them."""
 
+from hashlib import md5
+
 import pytest
 
 from shiplens.models import training
-from shiplens.operators import repairs
-from tests.builders import processed_rows, small_network
+from shiplens.operators import prepare, repairs, reports, routes
+from tests.builders import order_line, order_lines, processed_rows, small_network
 
 
 class _Shifted:
@@ -34,3 +36,11 @@ def test_related_keys_are_grouped_without_sorting(spark):
     agreed = repairs._agreed(orders, "customer_id", "state_province", small_network(spark))
     assert "SortAggregate" not in agreed._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, agreed.collect())) == [(1, "Alpha"), (3, "Gamma")]
+
+
+def test_sample_sorts_only_candidates(spark, monkeypatch):
+    monkeypatch.setattr(reports, "SAMPLE_PARTS", 4)
+    orders = processed_rows(spark, [{"row_id": i} for i in range(1000)])
+    assert 10 <= reports.sample_candidates(orders, 10).count() < 200
+    smallest = sorted(range(1000), key=lambda i: md5(f"42:sample:{i}".encode()).hexdigest())[:10]
+    assert sorted(r.row_id for r in reports.sample_orders(orders, 10).collect()) == sorted(smallest)
