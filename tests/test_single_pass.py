@@ -44,3 +44,13 @@ def test_sample_sorts_only_candidates(spark, monkeypatch):
     assert 10 <= reports.sample_candidates(orders, 10).count() < 200
     smallest = sorted(range(1000), key=lambda i: md5(f"42:sample:{i}".encode()).hexdigest())[:10]
     assert sorted(r.row_id for r in reports.sample_orders(orders, 10).collect()) == sorted(smallest)
+
+
+def test_processed_part_stores_no_columns_that_only_quarantined_lines_need(spark, tmp_path):
+    lines = order_lines(spark, [order_line(1), order_line(2, state_province="Nowhere")])
+    prepare.write_prepared(prepare.annotate_orders(lines, small_network(spark)), str(tmp_path / "orders"))
+    stored = {r.row_id: r for r in spark.read.parquet(str(tmp_path / "orders")).collect()}
+    assert stored[1].city is None and stored[1].ingested_at is None and stored[1].state_province is not None
+    whole = {r.row_id: r for r in lines.collect()}
+    kept = prepare.read_quarantine(spark, str(tmp_path / "orders")).drop("unmatched_keys").first()
+    assert kept.asDict() == whole[2].asDict()
