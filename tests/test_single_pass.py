@@ -54,3 +54,20 @@ def test_processed_part_stores_no_columns_that_only_quarantined_lines_need(spark
     whole = {r.row_id: r for r in lines.collect()}
     kept = prepare.read_quarantine(spark, str(tmp_path / "orders")).drop("unmatched_keys").first()
     assert kept.asDict() == whole[2].asDict()
+
+
+def test_cluster_restarts_do_not_compute_the_routes_again(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    keys = "current_factory string, region string, ship_mode string"
+    rows = [("A", "R", str(i), *[float(i // 2 * 10 + i % 2)] * 4) for i in range(8)]
+    scaled = spark.createDataFrame(rows, ", ".join([keys, *[f"{z} double" for z in routes.Z_COLUMNS]]))
+    summary = scaled.withColumn("avg_lead_time", scaled.z_lead_time)
+    clusters = routes.assign_clusters(scaled.mapInArrow(noted, scaled.schema), summary)
+    assert read.value <= 3 * len(rows)
+    assert {r.ship_mode: r.cluster for r in clusters.collect()} == {str(i): i // 2 for i in range(8)}
